@@ -47,11 +47,34 @@ def _rewrite_bare_word(text: Column, word: str, replacement: str) -> Column:
     return F.regexp_replace(text, prefix + word, "$1" + replacement)
 
 
+# A character Python's repr never writes raw (it escapes every control character).
+_MARK = "\u0001"
+
+
+def _decode_long_escapes(text: Column) -> Column:
+    """Replace each ``\\UXXXXXXXX`` escape with the character it names.
+
+    JSON has no 8-digit escape.  Real escapes (not an escaped backslash followed
+    by ``U``) are marked, the text is split at the marks, and the first eight
+    characters after each mark are decoded as one UTF-32 code unit.
+    """
+    marked = F.regexp_replace(text, r"\G((?:[^\\]++|\\[^U])*+)\\U", "$1" + _MARK)
+    parts = F.split(marked, _MARK)
+    decoded = F.transform(
+        parts,
+        lambda part, i: F.when(i == 0, part).otherwise(
+            F.concat(F.decode(F.unhex(F.substring(part, 1, 8)), "UTF-32"), F.substring(part, 9, 1 << 30))
+        ),
+    )
+    return F.when(text.contains("\\U"), F.array_join(decoded, "")).otherwise(text)
+
+
 def python_literal_to_json(text: Column) -> Column:
     """Rewrite Python-literal text so that Spark's JSON parser reads it."""
     out = _rewrite_bare_word(text, "None", "null")
     out = _rewrite_bare_word(out, "True", "true")
     out = _rewrite_bare_word(out, "False", "false")
+    out = _decode_long_escapes(out)
     # \xNN -> \u00NN, skipping escaped backslashes (\\) as whole pairs.
     return F.regexp_replace(out, r"\G((?:[^\\]++|\\[^x])*+)\\x", r"$1\\u00")
 

@@ -43,23 +43,39 @@ def file_owner_columns(path: Column) -> list[Column]:
 
 
 def latest_capture(files: DataFrame) -> DataFrame:
-    """One row per path: the body of its latest capture.
+    """One row per path: the columns of its latest capture.
 
     A grouped ``max_by`` combines on the map side, so repeated captures of a
     path never travel through the shuffle more than once per partition.
     """
-    return files.groupBy("path").agg(
-        F.max_by("body", "fetched_at").alias("body"),
+    others = [c for c in files.columns if c not in ("path", "fetched_at")]
+    latest = files.groupBy("path").agg(
+        F.max_by(F.struct(*others), "fetched_at").alias("_latest"),
         F.max("fetched_at").alias("fetched_at"),
     )
+    return latest.select("path", "fetched_at", *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
-def classify_pages(latest: DataFrame) -> DataFrame:
-    """Add owner columns, the parsed body and a file-level rejection reason."""
-    parsed = latest.select(
-        "path", "fetched_at", "body", *file_owner_columns(F.col("path")),
+def parse_page_files(files: DataFrame) -> DataFrame:
+    """Parse each page body where it is read, keeping only the entry fields.
+
+    Parsing before any shuffle spreads the work over the scan tasks and sends
+    the narrow entries, not the whole documents, through the exchange.
+    """
+    return files.select(
+        "path", "fetched_at",
         strict_from_json(F.col("body"), LIST_PAGE_BODY_TYPE).getField("anime").alias("anime"),
     )
+
+
+def latest_pages(files: DataFrame) -> DataFrame:
+    """The parsed latest capture of every path."""
+    return latest_capture(parse_page_files(files))
+
+
+def classify_pages(latest: DataFrame) -> DataFrame:
+    """Add owner columns and a file-level rejection reason to parsed pages."""
+    parsed = latest.select("path", "fetched_at", "anime", *file_owner_columns(F.col("path")))
     reason = (
         F.when(~F.col("is_page"), F.lit("file name is not <owner>_<page>.json with a positive page"))
         .when(F.col("anime").isNull(), F.lit("body is not a JSON object with an anime list"))
@@ -104,13 +120,13 @@ def staged_entry_columns() -> list[Column]:
 
 def stage_entries(files: DataFrame) -> DataFrame:
     """Staged list entries (the ten ``staging_anime_list`` columns) from page files."""
-    entries = page_entries(classify_pages(latest_capture(files)))
+    entries = page_entries(classify_pages(latest_pages(files)))
     return entries.where(F.col("entry_problem").isNull()).select(*staged_entry_columns())
 
 
 def quarantine(files: DataFrame) -> DataFrame:
     """Rejected files (``entry_index`` null) and rejected entries of accepted files."""
-    classified = classify_pages(latest_capture(files))
+    classified = classify_pages(latest_pages(files))
     bad_files = classified.where(F.col("file_problem").isNotNull()).select(
         "path", F.lit(None).cast("int").alias("entry_index"), F.col("file_problem").alias("reason")
     )
@@ -141,9 +157,8 @@ def list_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def list_page_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per owner: pages present, highest page, missing pages and repeated pages."""
     files = read_feed(spark, root, LIST_PAGES)
-    pages = latest_capture(files).select(
-        "path", *file_owner_columns(F.col("path")),
-        F.size(strict_from_json(F.col("body"), LIST_PAGE_BODY_TYPE).getField("anime")).alias("entries"),
+    pages = latest_pages(files).select(
+        "path", *file_owner_columns(F.col("path")), F.size("anime").alias("entries"),
     ).where("is_page")
     per_page = pages.groupBy("username", "page").agg(
         F.count(F.lit(1)).alias("files"),

@@ -14,10 +14,9 @@ from starloom.sources.feeds import PROFILES, read_feed
 
 def classify_profiles(files: DataFrame) -> DataFrame:
     """Latest capture per path, its parsed body and a rejection reason or null."""
-    latest = latest_capture(files)
-    parsed = latest.select(
+    parsed = latest_capture(files.select(
         "path", "fetched_at", strict_from_json(F.col("body"), PROFILE_BODY_TYPE).alias("profile")
-    )
+    ))
     reason = (
         F.when(F.col("profile").isNull(), F.lit("body is not a JSON object"))
         .when(F.col("profile.user_id").isNull(), F.lit("user_id is null"))

@@ -79,7 +79,7 @@ def _pre_quarantine_frames(spark: SparkSession, root: str) -> dict[str, DataFram
     for name in ("aired", "related", "producer", "licensor", "studio", "genre"):
         literals_parse = literals_parse & F.col(catalog.PARSED_PREFIX + name).isNotNull()
     animes = parsed.where(literals_parse).select(*catalog.typed_title_columns())
-    classified = lists.classify_pages(lists.latest_capture(read_feed(spark, root, LIST_PAGES)))
+    classified = lists.classify_pages(lists.latest_pages(read_feed(spark, root, LIST_PAGES)))
     entries = lists.page_entries(classified).select(*lists.staged_entry_columns())
     objects = profiles.classify_profiles(read_feed(spark, root, PROFILES)).where(F.col("profile").isNotNull())
     users = objects.select(*profiles.user_columns(F.col("profile")))

@@ -17,8 +17,18 @@ REQUEST_KEYS = "request_keys"
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one captured feed table from ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one captured feed table from ``root``.
+
+    Feed rows carry whole documents, so a few compressed row groups can hold
+    much parsing work.  When the scan yields fewer splits than the session has
+    cores, the rows are spread round-robin over all cores; a large feed has far
+    more splits than cores and is read as it is.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def feed_path(root: str, name: str) -> str:

@@ -39,7 +39,7 @@ def page_stream(spark: SparkSession, root: str, max_files_per_trigger: int | Non
 def _process_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
     if batches.batch_committed(spark, out, batch_id):
         return
-    latest = lists.latest_capture(batch)
+    latest = lists.latest_pages(batch)
     index = batches.read_committed(spark, out, "index", INDEX_SCHEMA).groupBy("path").agg(
         F.max("fetched_at").alias("known_at")
     )

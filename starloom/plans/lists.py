@@ -118,15 +118,23 @@ def staged_entry_columns() -> list[Column]:
     ]
 
 
-def stage_entries(files: DataFrame) -> DataFrame:
-    """Staged list entries (the ten ``staging_anime_list`` columns) from page files."""
-    entries = page_entries(classify_pages(latest_pages(files)))
+def entries_of(classified: DataFrame) -> DataFrame:
+    """Staged list entries (the ten ``staging_anime_list`` columns) of classified pages."""
+    entries = page_entries(classified)
     return entries.where(F.col("entry_problem").isNull()).select(*staged_entry_columns())
 
 
+def stage_entries(files: DataFrame) -> DataFrame:
+    """Staged list entries from page files."""
+    return entries_of(classify_pages(latest_pages(files)))
+
+
 def quarantine(files: DataFrame) -> DataFrame:
     """Rejected files (``entry_index`` null) and rejected entries of accepted files."""
-    classified = classify_pages(latest_pages(files))
+    return quarantine_of(classify_pages(latest_pages(files)))
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
     bad_files = classified.where(F.col("file_problem").isNotNull()).select(
         "path", F.lit(None).cast("int").alias("entry_index"), F.col("file_problem").alias("reason")
     )

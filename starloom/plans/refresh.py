@@ -81,11 +81,15 @@ def full_refresh(spark: SparkSession, root: str, publish_root: str) -> DataFrame
     versioned.commit(spark, publish_root, version, [spec.name for spec in ALL_TABLES], "parquet",
                      {"staged_rows": {**staged.counts, ANIME_LIST.name: fact_rows}})
 
-    loaded = {}
-    for spec in STAGED_TABLES:
-        table = versioned.read_published(spark, publish_root, spec.name)
-        loaded[spec.name] = valid_key_count(table, spec.name).collect()[0]["valid_rows"]
-    loaded[ANIME_LIST.name] = versioned.read_published(spark, publish_root, ANIME_LIST.name).count()
+    counts = [valid_key_count(versioned.read_published(spark, publish_root, spec.name), spec.name)
+              for spec in STAGED_TABLES]
+    counts.append(versioned.read_published(spark, publish_root, ANIME_LIST.name).agg(
+        F.count(F.lit(1)).cast("bigint").alias("valid_rows")).select(F.lit(ANIME_LIST.name).alias("table_name"),
+                                                                     "valid_rows"))
+    union = counts[0]
+    for part in counts[1:]:
+        union = union.unionByName(part)
+    loaded = {r["table_name"]: r["valid_rows"] for r in union.collect()}
     staged_rows = {**staged.counts, ANIME_LIST.name: fact_rows}
     passed_before = {r["table_name"]: r["passed"] for r in checks}
     rows = []

@@ -73,12 +73,18 @@ def stage_catalog(spark: SparkSession, root: str, result: StagingResult) -> None
 
 
 def stage_lists(spark: SparkSession, root: str, result: StagingResult) -> None:
-    files = read_feed(spark, root, LIST_PAGES)
-    lists.quarantine(files).write.mode("errorifexists").parquet(f"{result.folder}/_quarantine/list_pages")
-    entries = lists.stage_entries(files)
-    result.counts["staging_anime_list"] = _write_counted(
-        entries, result.path("staging_anime_list"), result.fmt, "staging_anime_list"
+    classified = lists.classify_pages(lists.latest_pages(read_feed(spark, root, LIST_PAGES))).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
+    try:
+        lists.quarantine_of(classified).write.mode("errorifexists").parquet(
+            f"{result.folder}/_quarantine/list_pages"
+        )
+        result.counts["staging_anime_list"] = _write_counted(
+            lists.entries_of(classified), result.path("staging_anime_list"), result.fmt, "staging_anime_list"
+        )
+    finally:
+        classified.unpersist()
 
 
 def stage_profiles(spark: SparkSession, root: str, result: StagingResult) -> None:

@@ -76,3 +76,62 @@ def user_overlap_neighbors(spark: SparkSession, root: str, k: int = 5) -> DataFr
         overlaps, ["username"], [F.col("shared").desc(), F.col("neighbor").asc()], k
     )
     return ranked.select("username", F.col("rank").cast("int"), "neighbor", "shared", "jaccard")
+
+
+# MinHash banding: BANDS bands of ROWS_PER_BAND hashes.  A pair with Jaccard J
+# shares some band with probability 1 - (1 - J**ROWS_PER_BAND) ** BANDS: about
+# 0.996 at J = 0.7.  Candidates are then measured exactly.
+BANDS = 20
+ROWS_PER_BAND = 4
+MIN_WATCHED = 20
+SIMILAR_JACCARD = 0.5
+
+
+def minhash_bands(watched: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """``(username, band, bucket)``: one bucket per band of each user's MinHash signature.
+
+    Every (user, title) row yields ``bands * rows`` seeded hashes; the minimum
+    per (user, hash) is a map-side-combined aggregate, and a band's bucket is
+    the hash of its ordered minima.
+    """
+    hashes = bands * rows
+    per_title = watched.select(
+        "username",
+        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)),
+                                 lambda seed: F.xxhash64(seed, F.col("animeID")))).alias("h", "value"),
+    )
+    signature = per_title.groupBy("username", "h").agg(F.min("value").alias("value"))
+    return signature.groupBy("username", F.floor(F.col("h") / rows).alias("band")).agg(
+        F.xxhash64(F.array_sort(F.collect_list(F.struct("h", "value")))).alias("bucket")
+    )
+
+
+def similar_user_pairs(entries: DataFrame, threshold: float = SIMILAR_JACCARD,
+                       min_watched: int = MIN_WATCHED) -> DataFrame:
+    """Pairs ``user_a < user_b`` whose watched sets have Jaccard similarity >= ``threshold``.
+
+    Only users sharing a MinHash band bucket are compared, and each candidate's
+    similarity is computed exactly from the two watched sets.
+    """
+    watched = watched_pairs(entries)
+    sets = watched.groupBy("username").agg(F.collect_set("animeID").alias("titles")).where(
+        F.size("titles") >= min_watched
+    )
+    eligible = watched.join(sets.select("username"), "username", "left_semi")
+    bands = minhash_bands(eligible)
+    left = bands.select(F.col("username").alias("user_a"), "band", "bucket")
+    right = bands.select(F.col("username").alias("user_b"), "band", "bucket")
+    candidates = left.join(right, ["band", "bucket"]).where(F.col("user_a") < F.col("user_b")).select(
+        "user_a", "user_b"
+    ).distinct()
+    measured = candidates.join(sets.select(F.col("username").alias("user_a"), F.col("titles").alias("a")), "user_a") \
+        .join(sets.select(F.col("username").alias("user_b"), F.col("titles").alias("b")), "user_b")
+    jaccard = (F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))).cast("double")
+    return measured.select("user_a", "user_b", jaccard.alias("approx_jaccard")).where(
+        F.col("approx_jaccard") >= threshold
+    )
+
+
+def approx_similar_users(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of users with strongly overlapping watched sets, found without comparing all pairs."""
+    return similar_user_pairs(staged_entries(spark, root))

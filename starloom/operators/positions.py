@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row under ``order``.
 
-    ``order`` must be a total order (break ties with a unique column) for the
-    positions to be deterministic.
+    After the range-partitioned sort, ``monotonically_increasing_id`` holds the
+    partition number in its upper bits and the row's place inside the sorted
+    partition in its lower 33 bits, so no further shuffle is needed.  The
+    partition sizes (one row per partition) give each partition's offset.
+    ``order`` must be a total order (break ties with a unique column).
     """
-    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    row_id = F.monotonically_increasing_id()
+    sorted_rows = df.orderBy(*order).withColumn("_id", row_id).select(
+        "*",
+        F.shiftright(F.col("_id"), 33).alias("_part"),
+        F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
     )
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
@@ -33,7 +38,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "ra
         ),
     ).select("_part", "_offset")
     # One row per partition: a bounded table, safe to broadcast.
-    positioned = local.join(F.broadcast(offsets), "_part")
-    return positioned.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
-        "_part", "_local", "_offset"
+    positioned = sorted_rows.join(F.broadcast(offsets), "_part")
+    return positioned.withColumn(name, (F.col("_local") + F.col("_offset") + 1).cast("int")).drop(
+        "_id", "_part", "_local", "_offset"
     )

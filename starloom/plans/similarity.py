@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.operators.matrix import dense_index, to_block_matrix, to_entries
 from starloom.operators.topk import rank_within
 from starloom.plans.lists import staged_entries
+from starloom.session import checkpoint_root
 
 
 def watched_pairs(entries: DataFrame) -> DataFrame:
@@ -20,18 +21,31 @@ def watched_pairs(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("watched_episodes") > 0).select("username", "animeID").distinct()
 
 
+def listed_pairs(entries: DataFrame) -> DataFrame:
+    """Distinct (username, animeID) of all entries with whether any was watched.
+
+    Checkpointed to the session's checkpoint folder: the products below read
+    these pairs several times, and the page documents are parsed only once.
+    """
+    return entries.groupBy("username", "animeID").agg(
+        F.bool_or(F.coalesce(F.col("watched_episodes") > 0, F.lit(False))).alias("watched")
+    ).checkpoint()
+
+
 def _indexed(watched: DataFrame):
-    users = dense_index(watched, "username", "i")
-    titles = dense_index(watched, "animeID", "j")
+    users = dense_index(watched, "username", "i").checkpoint()
+    titles = dense_index(watched, "animeID", "j").checkpoint()
     cells = watched.join(users, "username").join(titles, "animeID").select("i", "j")
-    n_users = users.agg(F.max("i")).first()[0]
-    n_titles = titles.agg(F.max("j")).first()[0]
-    return users, titles, cells, (n_users or 0) + 1, (n_titles or 0) + 1
+    n_users = users.count()
+    n_titles = titles.count()
+    return users, titles, cells, n_users, n_titles
 
 
 def co_watch_scores(spark: SparkSession, entries: DataFrame) -> DataFrame:
     """score(u, c) = Σ over t in W(u) of the users having both t and c in W, for c not listed by u."""
-    watched = watched_pairs(entries)
+    checkpoint_root(spark)
+    listed = listed_pairs(entries)
+    watched = listed.where("watched").select("username", "animeID")
     users, titles, cells, n_users, n_titles = _indexed(watched)
     w = to_block_matrix(cells, n_users, n_titles)
     co_watch = w.transpose().multiply(w)           # titles x titles: users per title pair
@@ -39,8 +53,9 @@ def co_watch_scores(spark: SparkSession, entries: DataFrame) -> DataFrame:
     named = scores.join(users, "i").join(titles, "j").select(
         "username", "animeID", F.col("value").cast("bigint").alias("score")
     )
-    listed = entries.select("username", "animeID").distinct()
-    return named.join(listed, ["username", "animeID"], "left_anti").where(F.col("score") > 0)
+    return named.join(listed.select("username", "animeID"), ["username", "animeID"], "left_anti").where(
+        F.col("score") > 0
+    )
 
 
 def recommend_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -52,7 +67,8 @@ def recommend_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def user_overlaps(spark: SparkSession, entries: DataFrame) -> DataFrame:
     """shared and Jaccard similarity of every pair of distinct users sharing a watched title."""
-    watched = watched_pairs(entries)
+    checkpoint_root(spark)
+    watched = listed_pairs(entries).where("watched").select("username", "animeID")
     users, _, cells, n_users, n_titles = _indexed(watched)
     w = to_block_matrix(cells, n_users, n_titles)
     overlap = to_entries(spark, w.multiply(w.transpose())).where(F.col("i") != F.col("j"))

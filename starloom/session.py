@@ -13,19 +13,22 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session.  Only when it is unset (a local test session) a
-    private temporary folder is created and registered, so that every later
-    ``checkpoint()`` and every job output of this session has a home.
+    Read from the session's ``spark.checkpoint.dir``.  Only when it is unset
+    (a local test session) a private temporary folder is created and
+    registered with the context, so that every later ``checkpoint()`` and
+    every job output of this session has a home.
     """
+    context = spark.sparkContext
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="starloom-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    registered = context.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.schemas import CATALOG_COLUMNS
+
 CATALOG = "anime_csv"
 LIST_PAGES = "animelist_json"
 PROFILES = "user_json"
@@ -16,20 +18,40 @@ RESPONSES = "api_responses"
 REQUEST_KEYS = "request_keys"
 
 
+# The columns of each captured feed table.
+FEED_SCHEMAS = {
+    CATALOG: "animeID bigint, " + ", ".join(f"{c} string" for c in CATALOG_COLUMNS[1:]) + ", file_name string",
+    LIST_PAGES: "path string, fetched_at timestamp, body string",
+    PROFILES: "path string, fetched_at timestamp, body string",
+    RESPONSES: "request_id bigint, kind string, key string, batch int, page int, http_status int, "
+               "fetched_at timestamp, body string",
+    REQUEST_KEYS: "seq bigint, kind string, key string",
+}
+
+
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one captured feed table from ``root``.
 
     Feed rows carry whole documents, so a few compressed row groups can hold
-    much parsing work.  When the scan yields fewer splits than the session has
-    cores, the rows are spread round-robin over all cores; a large feed has far
-    more splits than cores and is read as it is.
+    much parsing work.  When the files are too small to give every core a
+    split of its own, the rows are spread round-robin over all cores; a large
+    feed has far more splits than cores and is read as it is.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = feed_path(root, name)
+    df = spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
+    if _total_bytes(spark, path) < cores * split_bytes:
         df = df.repartition(cores)
     return df
 
 
+def _total_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(filesystem.getContentSummary(hadoop_path).getLength())
+
+
 def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

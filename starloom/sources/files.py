@@ -24,6 +24,8 @@ CONTENT_SCHEMA = "path string, body string, readable boolean"
 def _filesystem(root: str):
     from pyarrow import fs
 
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/").rstrip("/")
     if "://" in root:
         filesystem, base = fs.FileSystem.from_uri(root)
         return filesystem, base.rstrip("/")

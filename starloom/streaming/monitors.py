@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from starloom.functions.json import strict_from_json
 from starloom.plans.lists import file_owner_columns
 from starloom.session import new_work_dir
-from starloom.sources.feeds import LIST_PAGES, RESPONSES, feed_path
+from starloom.sources.feeds import FEED_SCHEMAS, LIST_PAGES, RESPONSES
 from starloom.streaming import batches
 
 PAGE_BODY = "struct<anime:array<struct<mal_id:bigint>>>"
 
 
 def feed_stream(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    schema = spark.read.parquet(feed_path(root, feed)).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{feed}.parquet").parquet(root)
+    return spark.readStream.schema(FEED_SCHEMAS[feed]).option("pathGlobFilter", f"{feed}.parquet").parquet(root)
 
 
 def hourly_page_captures(stream: DataFrame) -> DataFrame:

@@ -27,6 +27,14 @@ QUERIES = {
     "route_error_responses": (),
     "pending_request_keys": (),
     "truncate_list_pages": (),
+    "user_list_summary": _LIST_CTES,
+    "list_page_gaps": _LIST_CTES,
+    "favorite_title_ranking": _LIST_CTES + _PROFILE_CTES,
+    "username_case_mismatches": _LIST_CTES + _PROFILE_CTES,
+    "users_dimension": _PROFILE_CTES,
+    "users_upsert": _PROFILE_CTES,
+    "profile_stats_reconciliation": _LIST_CTES + _PROFILE_CTES,
+    "request_manifest": (),
 }
 
 
@@ -43,6 +51,8 @@ def query(name: str) -> str:
     body = _strip_comments(_read(f"{name}.sql")).strip()
     if not ctes:
         return body
+    if body.upper().startswith("WITH "):
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[len("WITH "):]
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 

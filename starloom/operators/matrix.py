@@ -6,7 +6,9 @@ pair).  Computing them as a self-join would emit every pair inside a group, so
 a title watched by a third of all users would expand quadratically in one
 task.  MLlib's ``BlockMatrix`` instead cuts W into fixed-size blocks and
 multiplies block pairs on a grid: work is spread evenly whatever the skew,
-and no pair is materialised as a row.
+and no pair is materialised as a row.  Products are read back block by block:
+each block task keeps only the top cells of its rows (vectorised with numpy),
+so the full users-by-titles product never leaves the executors.
 """
 
 from __future__ import annotations
@@ -35,7 +37,30 @@ def to_block_matrix(entries: DataFrame, rows: int, cols: int, value: Column | No
     return CoordinateMatrix(rdd, rows, cols).toBlockMatrix(block_size, block_size)
 
 
-def to_entries(spark: SparkSession, matrix: BlockMatrix) -> DataFrame:
-    """Non-zero cells of a BlockMatrix as ``(i, j, value)`` rows."""
-    rdd = matrix.toCoordinateMatrix().entries.map(lambda e: (int(e.i), int(e.j), float(e.value)))
-    return spark.createDataFrame(rdd, "i long, j long, value double").where(F.col("value") != 0)
+def _block_top_k(item, k: int, row_block: int, col_block: int, skip_diagonal: bool):
+    """Top ``k`` positive cells of each row of one block, ties to the smaller column."""
+    import numpy as np
+
+    (block_row, block_col), block = item
+    values = block.toArray()
+    if skip_diagonal and block_row == block_col:
+        np.fill_diagonal(values, 0.0)
+    order = np.argsort(-values, axis=1, kind="stable")[:, :k]
+    picked = np.take_along_axis(values, order, axis=1)
+    rows, ranks = np.nonzero(picked > 0)
+    for r, c in zip(rows.tolist(), ranks.tolist()):
+        yield (block_row * row_block + r, block_col * col_block + int(order[r, c]), float(picked[r, c]))
+
+
+def top_k_per_row(spark: SparkSession, matrix: BlockMatrix, k: int, skip_diagonal: bool = False) -> DataFrame:
+    """``(i, j, value)``: each row's ``k`` largest positive cells within every block.
+
+    Selection happens inside each block task, so at most ``k`` cells per row and
+    block column leave the executor; a final per-row top-k over these
+    candidates gives the exact answer.
+    """
+    rows_per_block, cols_per_block = matrix.rowsPerBlock, matrix.colsPerBlock
+    cells = matrix.blocks.flatMap(
+        lambda item: _block_top_k(item, k, rows_per_block, cols_per_block, skip_diagonal)
+    )
+    return spark.createDataFrame(cells, "i long, j long, value double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.matrix import dense_index, to_block_matrix, to_entries
+from starloom.operators.matrix import dense_index, to_block_matrix, top_k_per_row
 from starloom.operators.topk import rank_within
 from starloom.plans.lists import staged_entries
 from starloom.session import checkpoint_root
@@ -41,37 +41,51 @@ def _indexed(watched: DataFrame):
     return users, titles, cells, n_users, n_titles
 
 
-def co_watch_scores(spark: SparkSession, entries: DataFrame) -> DataFrame:
-    """score(u, c) = Σ over t in W(u) of the users having both t and c in W, for c not listed by u."""
+# Subtracted from the score of every listed title: larger than any co-watch
+# score, and exact in double precision.
+LISTED_PENALTY = float(2 ** 52)
+
+
+def co_watch_candidates(spark: SparkSession, entries: DataFrame, k: int) -> DataFrame:
+    """Each user's best ``k`` unlisted titles by co-watch score within every block of titles.
+
+    score(u, c) = Σ over t in W(u) of the users having both t and c in W.  The
+    scores are the product W·(WᵀW); listed titles get a large penalty
+    subtracted, and each block keeps only its rows' top ``k`` positive cells.
+    """
     checkpoint_root(spark)
     listed = listed_pairs(entries)
     watched = listed.where("watched").select("username", "animeID")
     users, titles, cells, n_users, n_titles = _indexed(watched)
     w = to_block_matrix(cells, n_users, n_titles)
-    co_watch = w.transpose().multiply(w)           # titles x titles: users per title pair
-    scores = to_entries(spark, w.multiply(co_watch))  # users x titles
-    named = scores.join(users, "i").join(titles, "j").select(
+    listed_cells = listed.join(users, "username").join(titles, "animeID").select("i", "j")
+    penalty = to_block_matrix(listed_cells, n_users, n_titles, F.lit(LISTED_PENALTY))
+    co_watch = w.transpose().multiply(w)                   # titles x titles: users per title pair
+    scores = w.multiply(co_watch).subtract(penalty)        # users x titles, listed titles negative
+    best = top_k_per_row(spark, scores, k)
+    return best.join(users, "i").join(titles, "j").select(
         "username", "animeID", F.col("value").cast("bigint").alias("score")
     )
-    return named.join(listed.select("username", "animeID"), ["username", "animeID"], "left_anti").where(
-        F.col("score") > 0
-    )
 
 
 def recommend_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` co-watched titles per user that are not already on their list."""
-    scores = co_watch_scores(spark, staged_entries(spark, root))
-    ranked = rank_within(scores, ["username"], [F.col("score").desc(), F.col("animeID").asc()], k)
+    candidates = co_watch_candidates(spark, staged_entries(spark, root), k)
+    ranked = rank_within(candidates, ["username"], [F.col("score").desc(), F.col("animeID").asc()], k)
     return ranked.select("username", F.col("rank").cast("int"), "animeID", "score")
 
 
-def user_overlaps(spark: SparkSession, entries: DataFrame) -> DataFrame:
-    """shared and Jaccard similarity of every pair of distinct users sharing a watched title."""
+def user_overlaps(spark: SparkSession, entries: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` most overlapping other users within every block, with shared and Jaccard.
+
+    Users are indexed in name order, so the smaller column index breaks ties
+    towards the smaller neighbour name.
+    """
     checkpoint_root(spark)
     watched = listed_pairs(entries).where("watched").select("username", "animeID")
     users, _, cells, n_users, n_titles = _indexed(watched)
     w = to_block_matrix(cells, n_users, n_titles)
-    overlap = to_entries(spark, w.multiply(w.transpose())).where(F.col("i") != F.col("j"))
+    overlap = top_k_per_row(spark, w.multiply(w.transpose()), k, skip_diagonal=True)
     sizes = cells.groupBy("i").agg(F.count(F.lit(1)).alias("size"))
     left = users.withColumnRenamed("username", "user").join(sizes, "i")
     right = users.select(F.col("i").alias("j"), F.col("username").alias("neighbor")).join(
@@ -87,7 +101,7 @@ def user_overlaps(spark: SparkSession, entries: DataFrame) -> DataFrame:
 
 def user_overlap_neighbors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """For each user, the ``k`` other users sharing the most watched titles."""
-    overlaps = user_overlaps(spark, staged_entries(spark, root))
+    overlaps = user_overlaps(spark, staged_entries(spark, root), k)
     ranked = rank_within(
         overlaps, ["username"], [F.col("shared").desc(), F.col("neighbor").asc()], k
     )

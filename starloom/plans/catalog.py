@@ -9,7 +9,7 @@ the reason instead of failing the load or becoming silent nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_as_written
@@ -147,23 +147,26 @@ def latest_records(parsed: DataFrame) -> DataFrame:
 
     The latest record comes from the file with the largest number, then has the
     largest ``members``, then the smallest title.  ``records`` counts all rows
-    of the title, quarantined ones included.  One shuffle on ``animeID``.
+    of the title, quarantined ones included.  A grouped ``min_by`` over an
+    ordering key combines on the map side, so a title downloaded many times
+    never gathers all its rows in one task.
     """
-    by_title = Window.partitionBy("animeID")
-    ordered = by_title.orderBy(
-        F.col("_file_number").desc_nulls_last(),
-        F.col("_members").desc_nulls_last(),
-        F.col("title").asc_nulls_last(),
+    members = F.col("members").try_cast("int")
+    file_no = file_number(F.col("file_name"))
+    ordering = F.struct(
+        F.coalesce(-file_no, F.lit(2**62).cast("bigint")).alias("file"),
+        F.coalesce(-members.cast("bigint"), F.lit(2**62).cast("bigint")).alias("members"),
+        F.col("title").isNull().alias("no_title"),
+        F.col("title").alias("title"),
     )
-    ranked = (
-        parsed.withColumn("_file_number", file_number(F.col("file_name")))
-        .withColumn("_members", F.col("members").try_cast("int"))
-        .withColumn("records", F.count(F.lit(1)).over(by_title))
-        .withColumn("_stageable", F.size("problems") == 0)
-        .where("_stageable")
-        .withColumn("_rank", F.row_number().over(ordered))
+    columns = parsed.columns
+    chosen = parsed.groupBy("animeID").agg(
+        F.min_by(F.struct(*columns), F.when(F.size("problems") == 0, ordering)).alias("_latest"),
+        F.count(F.lit(1)).alias("records"),
+    )
+    return chosen.where(F.col("_latest").isNotNull()).select(
+        *[F.col(f"_latest.{c}").alias(c) for c in columns], "records"
     )
-    return ranked.where(F.col("_rank") == 1).drop("_rank", "_file_number", "_members", "_stageable")
 
 
 def latest_titles(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_as_written, instant_as_utc_ntz
@@ -75,11 +75,16 @@ def staging_favorite_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_profile_per_user(valid: DataFrame) -> DataFrame:
-    """The most recently fetched valid profile of each user_id (ties: greatest path)."""
-    ordered = Window.partitionBy(F.col("profile.user_id")).orderBy(
-        F.col("fetched_at").desc(), F.col("path").desc()
+    """The most recently fetched valid profile of each user_id (ties: greatest path).
+
+    A grouped ``max_by`` combines on the map side, so a user fetched many
+    times never gathers all their profiles in one task.
+    """
+    columns = valid.columns
+    latest = valid.groupBy(F.col("profile.user_id").alias("_user_id")).agg(
+        F.max_by(F.struct(*columns), F.struct("fetched_at", "path")).alias("_latest")
     )
-    return valid.withColumn("_rank", F.row_number().over(ordered)).where("_rank = 1").drop("_rank")
+    return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
 def merge_users(existing: DataFrame, incoming_valid: DataFrame) -> DataFrame:
@@ -95,10 +100,11 @@ def merge_users(existing: DataFrame, incoming_valid: DataFrame) -> DataFrame:
     )
     current = existing if "path" in existing.columns else existing.withColumn("path", F.lit(None).cast("string"))
     combined = current.select(*incoming.columns).unionByName(incoming)
-    ordered = Window.partitionBy("user_id").orderBy(
-        F.col("fetched_at").desc(), F.col("path").desc_nulls_last()
-    )
-    return combined.withColumn("_rank", F.row_number().over(ordered)).where("_rank = 1").drop("_rank")
+    columns = combined.columns
+    # Ties on time keep the greatest path; a row without a path ranks below any path.
+    ordering = F.struct("fetched_at", F.col("path").isNotNull().alias("has_path"), "path")
+    latest = combined.groupBy("user_id").agg(F.max_by(F.struct(*columns), ordering).alias("_latest"))
+    return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
 def users_upsert(spark: SparkSession, root: str) -> DataFrame:

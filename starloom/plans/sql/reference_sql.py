@@ -35,6 +35,10 @@ QUERIES = {
     "users_upsert": _PROFILE_CTES,
     "profile_stats_reconciliation": _LIST_CTES + _PROFILE_CTES,
     "request_manifest": (),
+    "page_fetch_hourly_stream": (),
+    "response_outcomes_stream": (),
+    "land_responses_json": (),
+    "flatten_catalog_responses": (),
 }
 
 

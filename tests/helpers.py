@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 FEEDS = ("anime_csv", "animelist_json", "user_json", "api_responses", "request_keys")
 
@@ -20,6 +21,8 @@ def _norm(value):
         return round(float(value), 9)
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None).isoformat()
+    if isinstance(value, Row):
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):

@@ -16,11 +16,7 @@ def strict_from_json(text: Column, ddl: str, options: dict[str, str] | None = No
     all yield null, and a valid document yields exactly one element.
     """
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ddl}>", options or {})
-    # One pass over the parsed array that keeps the element and counts them, so
-    # the parse is evaluated once (a size check plus an index would parse twice).
-    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast(ddl).alias("v"))
-    return F.aggregate(
-        wrapped, start,
-        lambda acc, x: F.struct((acc["n"] + 1).alias("n"), x.alias("v")),
-        lambda acc: F.when(acc["n"] == 1, acc["v"]),
-    )
+    # Both uses of the parse are evaluated unconditionally (the array and the
+    # condition computing the index), so common-subexpression elimination parses
+    # once; an index of null (not exactly one value) gives null.
+    return F.element_at(wrapped, F.when(F.size(wrapped) == 1, F.lit(1)))

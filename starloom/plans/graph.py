@@ -2,9 +2,9 @@
 
 Nodes are the distinct titles of the catalog; edges are relations of type
 ``anime`` whose target is also a node.  Both algorithms iterate DataFrame
-joins and aggregations until nothing changes, checkpointing each round to the
-session's checkpoint folder so lineage stays short and a lost executor only
-recomputes the current round.
+joins and aggregations until nothing changes.  Each round is written as a
+table under the session's checkpoint folder, so lineage stays one round deep
+and a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.materialize import materialize
 from starloom.plans.catalog import (
     animes_table,
     parse_catalog,
     relations_table,
     stageable_records,
 )
-from starloom.session import checkpoint_root
 from starloom.sources.feeds import CATALOG, read_feed
 
 MAX_ROUNDS = 10_000
@@ -45,8 +45,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     undirected = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    ).where(F.col("src") != F.col("dst")).distinct()
+    undirected = materialize(undirected, "components")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "components")
     for _ in range(MAX_ROUNDS):
         offered = undirected.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
@@ -54,7 +55,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         smallest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         jumped = smallest.join(
             smallest.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label")).checkpoint()
+        ).select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+        jumped = materialize(jumped, "components")
         changed = jumped.join(labels.withColumnRenamed("label", "previous"), "node").where(
             F.col("label") != F.col("previous")
         ).limit(1).count()
@@ -66,7 +68,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def franchise_components(spark: SparkSession, root: str) -> DataFrame:
     """Each title's franchise: the smallest title id of its component and its size."""
-    checkpoint_root(spark)
     nodes, edges = relation_graph(spark, root)
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
@@ -77,10 +78,10 @@ def franchise_components(spark: SparkSession, root: str) -> DataFrame:
 
 def reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(source, node, hops)``: every node reachable from ``source`` and its shortest distance."""
-    steps = edges.select("src", "dst").checkpoint()
-    frontier = steps.where(F.col("src") != F.col("dst")).select(
+    steps = materialize(edges.select("src", "dst"), "reach")
+    frontier = materialize(steps.where(F.col("src") != F.col("dst")).select(
         F.col("src").alias("source"), F.col("dst").alias("node"), F.lit(1).alias("hops")
-    ).checkpoint()
+    ), "reach")
     visited = frontier
     hops = 1
     while frontier.limit(1).count() > 0 and hops < MAX_ROUNDS:
@@ -88,16 +89,15 @@ def reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         advanced = frontier.join(steps.withColumnRenamed("src", "node"), "node").select(
             "source", F.col("dst").alias("node")
         ).where(F.col("source") != F.col("node")).distinct()
-        frontier = advanced.join(visited, ["source", "node"], "left_anti").withColumn(
+        frontier = materialize(advanced.join(visited, ["source", "node"], "left_anti").withColumn(
             "hops", F.lit(hops)
-        ).checkpoint()
-        visited = visited.unionByName(frontier).checkpoint()
+        ), "reach")
+        visited = visited.unionByName(frontier)  # the union of the written rounds
     return visited
 
 
 def relation_reach(spark: SparkSession, root: str) -> DataFrame:
     """Per title: other titles reachable along relation links, and the farthest hop count."""
-    checkpoint_root(spark)
     nodes, edges = relation_graph(spark, root)
     reached = reachability(nodes, edges).groupBy("source").agg(
         F.count(F.lit(1)).cast("bigint").alias("reach"), F.max("hops").cast("int").alias("max_hops")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.operators.matrix import dense_index, to_block_matrix, top_k_per_row
 from starloom.operators.topk import rank_within
 from starloom.plans.lists import staged_entries
-from starloom.session import checkpoint_root
+from starloom.operators.materialize import materialize
 
 
 def watched_pairs(entries: DataFrame) -> DataFrame:
@@ -24,17 +24,17 @@ def watched_pairs(entries: DataFrame) -> DataFrame:
 def listed_pairs(entries: DataFrame) -> DataFrame:
     """Distinct (username, animeID) of all entries with whether any was watched.
 
-    Checkpointed to the session's checkpoint folder: the products below read
+    Written once to the session's checkpoint folder: the products below read
     these pairs several times, and the page documents are parsed only once.
     """
-    return entries.groupBy("username", "animeID").agg(
+    return materialize(entries.groupBy("username", "animeID").agg(
         F.bool_or(F.coalesce(F.col("watched_episodes") > 0, F.lit(False))).alias("watched")
-    ).checkpoint()
+    ), "listed_pairs")
 
 
 def _indexed(watched: DataFrame):
-    users = dense_index(watched, "username", "i").checkpoint()
-    titles = dense_index(watched, "animeID", "j").checkpoint()
+    users = materialize(dense_index(watched, "username", "i"), "user_index")
+    titles = materialize(dense_index(watched, "animeID", "j"), "title_index")
     cells = watched.join(users, "username").join(titles, "animeID").select("i", "j")
     n_users = users.count()
     n_titles = titles.count()
@@ -53,7 +53,6 @@ def co_watch_candidates(spark: SparkSession, entries: DataFrame, k: int) -> Data
     scores are the product W·(WᵀW); listed titles get a large penalty
     subtracted, and each block keeps only its rows' top ``k`` positive cells.
     """
-    checkpoint_root(spark)
     listed = listed_pairs(entries)
     watched = listed.where("watched").select("username", "animeID")
     users, titles, cells, n_users, n_titles = _indexed(watched)
@@ -81,7 +80,6 @@ def user_overlaps(spark: SparkSession, entries: DataFrame, k: int) -> DataFrame:
     Users are indexed in name order, so the smaller column index breaks ties
     towards the smaller neighbour name.
     """
-    checkpoint_root(spark)
     watched = listed_pairs(entries).where("watched").select("username", "animeID")
     users, _, cells, n_users, n_titles = _indexed(watched)
     w = to_block_matrix(cells, n_users, n_titles)

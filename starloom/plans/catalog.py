@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_as_written
 from starloom.functions.literals import parse_python_literal, parse_python_mapping
 from starloom.schemas import (
-    ANIMES,
     MAX_TITLE_CHARS,
     STAGED_LITERALS,
     TEXT_LITERALS,

@@ -1,5 +1,5 @@
 WITH captures AS (
-  SELECT date_trunc('hour', fetched_at) AS hour, path,
+  SELECT date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS hour, path,
          regexp_extract(path, '[^/]*$', 0) AS name,
          regexp_replace(regexp_extract(path, '[^/]*$', 0), '\.json$', '') AS stem,
          CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.anime') = 'ARRAY'

@@ -1,5 +1,5 @@
 WITH counts AS (
-  SELECT date_trunc('hour', fetched_at) AS hour, kind, http_status, CAST(count(DISTINCT request_id) AS BIGINT) AS responses
+  SELECT date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS hour, kind, http_status, CAST(count(DISTINCT request_id) AS BIGINT) AS responses
   FROM api_responses GROUP BY ALL
 )
 SELECT hour, kind, http_status, responses,

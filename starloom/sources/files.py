@@ -21,7 +21,8 @@ LISTING_SCHEMA = "path string, size bigint"
 CONTENT_SCHEMA = "path string, body string, readable boolean"
 
 
-def _filesystem(root: str):
+def filesystem_for(root: str):
+    """A pyarrow filesystem and base path for ``root`` (local path, ``file:`` or any URI)."""
     from pyarrow import fs
 
     if root.startswith("file:"):
@@ -35,7 +36,7 @@ def _filesystem(root: str):
 def _walk(root: str, folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyarrow import fs
 
-    filesystem, base = _filesystem(root)
+    filesystem, base = filesystem_for(root)
     for batch in folders:
         paths, sizes = [], []
         for folder in batch["folder"]:
@@ -55,7 +56,7 @@ def list_files(spark: SparkSession, root: str, prefix: str = "", suffix: str = "
     """
     from pyarrow import fs
 
-    filesystem, base = _filesystem(root)
+    filesystem, base = filesystem_for(root)
     start = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
     top = f"{base}/{start}" if start else base
     entries = filesystem.get_file_info(fs.FileSelector(top, recursive=False, allow_not_found=True))
@@ -71,7 +72,7 @@ def list_files(spark: SparkSession, root: str, prefix: str = "", suffix: str = "
 
 
 def _read(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    filesystem, base = _filesystem(root)
+    filesystem, base = filesystem_for(root)
     for batch in batches:
         bodies, readable = [], []
         for path in batch["path"]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.paths import url_decoded
 from starloom.sources.files import list_files
 
 CSV_OPTIONS = {
@@ -44,5 +45,5 @@ def read_catalog_csv(spark: SparkSession, root: str, prefix: str = "", suffix: s
     return raw.select(
         F.col("animeID").try_cast("bigint").alias("animeID"),
         *[F.col(c) for c in raw.columns if c != "animeID"],
-        F.col("_metadata.file_name").alias("file_name"),
+        url_decoded(F.col("_metadata.file_name")).alias("file_name"),
     )

@@ -18,6 +18,9 @@ RESPONSES = "api_responses"
 REQUEST_KEYS = "request_keys"
 
 
+# Compressed bytes of a small feed given to one task when it is spread out.
+SMALL_FEED_BYTES_PER_TASK = 128 * 1024
+
 # The columns of each captured feed table.
 FEED_SCHEMAS = {
     CATALOG: "animeID bigint, " + ", ".join(f"{c} string" for c in CATALOG_COLUMNS[1:]) + ", file_name string",
@@ -32,17 +35,20 @@ FEED_SCHEMAS = {
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one captured feed table from ``root``.
 
-    Feed rows carry whole documents, so a few compressed row groups can hold
-    much parsing work.  When the files are too small to give every core a
-    split of its own, the rows are spread round-robin over all cores; a large
-    feed has far more splits than cores and is read as it is.
+    Feed rows carry whole documents, so one compressed split can hold much
+    parsing work.  A feed smaller than a single split would be parsed by one or
+    two tasks; its rows are spread round-robin over up to one partition per
+    ``SMALL_FEED_BYTES_PER_TASK`` of file (at most one per core).  Any larger
+    feed already has a split per 128 MB and is read as it is, with no shuffle.
     """
     path = feed_path(root, name)
     df = spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
     split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    if _total_bytes(spark, path) < cores * split_bytes:
-        df = df.repartition(cores)
+    total = _total_bytes(spark, path)
+    if total < split_bytes:
+        tasks = min(spark.sparkContext.defaultParallelism, max(1, -(-total // SMALL_FEED_BYTES_PER_TASK)))
+        if tasks > 1:
+            df = df.repartition(tasks)
     return df
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.materialize import materialize
 from starloom.plans import catalog, lists, profiles
 from starloom.schemas import (
     ANIMES,
@@ -26,8 +27,15 @@ LIVE_DDL = "table_name string, live_rows bigint"
 
 
 def staged_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The nine staged tables as lazily computed DataFrames."""
-    staged_catalog = catalog.stageable_records(catalog.parse_catalog(read_feed(spark, root, CATALOG)))
+    """The nine staged tables, the catalog parsed once.
+
+    Six tables derive from the parsed catalog; it is written once as a table in
+    the checkpoint folder, so report branches read it instead of parsing the
+    literal cells again per table.
+    """
+    staged_catalog = materialize(
+        catalog.stageable_records(catalog.parse_catalog(read_feed(spark, root, CATALOG))), "staged_catalog"
+    )
     frames = catalog.catalog_tables(staged_catalog)
     frames["staging_anime_list"] = lists.stage_entries(read_feed(spark, root, LIST_PAGES))
     valid = profiles.valid_profiles(read_feed(spark, root, PROFILES))

@@ -9,7 +9,7 @@ survives lost executors, so later stages never recompute the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from starloom.session import new_work_dir
 
@@ -20,3 +20,18 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_observed(df: DataFrame, purpose: str, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize` that also returns aggregate ``metrics`` observed during the write.
+
+    Iterative jobs use this to learn, say, how many rows changed in a round
+    without running a second job over the round's output.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    observation = Observation(purpose)
+    df.observe(observation, *[value.alias(name) for name, value in metrics.items()]).write.mode(
+        "errorifexists"
+    ).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), observation.get

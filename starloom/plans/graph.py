@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.materialize import materialize
+from starloom.operators.materialize import materialize, materialize_observed
 from starloom.plans.catalog import (
     animes_table,
     parse_catalog,
@@ -25,8 +25,12 @@ MAX_ROUNDS = 10_000
 
 
 def relation_graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(nodes, directed edges ``src -> dst``) of the catalog's anime relations."""
-    staged = stageable_records(parse_catalog(read_feed(spark, root, CATALOG)))
+    """(nodes, directed edges ``src -> dst``) of the catalog's anime relations.
+
+    Both derive from the parsed catalog, which is written once so that the
+    literal cells are not parsed again for each use in later rounds.
+    """
+    staged = materialize(stageable_records(parse_catalog(read_feed(spark, root, CATALOG))), "graph_catalog")
     nodes = animes_table(staged).select(F.col("animeID").alias("node")).distinct()
     relations = relations_table(staged).where(F.col("relation_type") == "anime")
     edges = relations.select(F.col("animeID").alias("src"), F.col("id_relation").alias("dst")).distinct()
@@ -56,12 +60,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = smallest.join(
             smallest.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
         ).select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        jumped = materialize(jumped, "components")
-        changed = jumped.join(labels.withColumnRenamed("label", "previous"), "node").where(
-            F.col("label") != F.col("previous")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        compared = jumped.join(labels.withColumnRenamed("label", "previous"), "node")
+        written, seen = materialize_observed(
+            compared, "components", changed=F.count_if(F.col("label") != F.col("previous"))
+        )
+        labels = written.select("node", "label")
+        if seen["changed"] == 0:
             break
     return labels
 
@@ -79,19 +83,19 @@ def franchise_components(spark: SparkSession, root: str) -> DataFrame:
 def reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(source, node, hops)``: every node reachable from ``source`` and its shortest distance."""
     steps = materialize(edges.select("src", "dst"), "reach")
-    frontier = materialize(steps.where(F.col("src") != F.col("dst")).select(
+    frontier, seen = materialize_observed(steps.where(F.col("src") != F.col("dst")).select(
         F.col("src").alias("source"), F.col("dst").alias("node"), F.lit(1).alias("hops")
-    ), "reach")
+    ), "reach", rows=F.count(F.lit(1)))
     visited = frontier
     hops = 1
-    while frontier.limit(1).count() > 0 and hops < MAX_ROUNDS:
+    while seen["rows"] > 0 and hops < MAX_ROUNDS:
         hops += 1
         advanced = frontier.join(steps.withColumnRenamed("src", "node"), "node").select(
             "source", F.col("dst").alias("node")
         ).where(F.col("source") != F.col("node")).distinct()
-        frontier = materialize(advanced.join(visited, ["source", "node"], "left_anti").withColumn(
+        frontier, seen = materialize_observed(advanced.join(visited, ["source", "node"], "left_anti").withColumn(
             "hops", F.lit(hops)
-        ), "reach")
+        ), "reach", rows=F.count(F.lit(1)))
         visited = visited.unionByName(frontier)  # the union of the written rounds
     return visited
 

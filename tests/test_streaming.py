@@ -2,19 +2,23 @@
 
 import tempfile
 
+import pytest
+
 from starloom.plans import lists
 from starloom.streaming import list_stream, monitors
 
 from helpers import normalized_rows
 
 
-def test_list_stream_matches_batch_and_restarts(spark, medium):
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_list_stream_matches_batch_and_restarts(spark, request, which):
+    root = request.getfixturevalue(which)
     out = tempfile.mkdtemp(prefix="starloom-stream-")
-    list_stream.run_list_stream(spark, medium, out, f"{out}/_checkpoint")
+    list_stream.run_list_stream(spark, root, out, f"{out}/_checkpoint")
     first = normalized_rows(list_stream.staged_table(spark, out).collect())
-    list_stream.run_list_stream(spark, medium, out, f"{out}/_checkpoint")
+    list_stream.run_list_stream(spark, root, out, f"{out}/_checkpoint")
     again = normalized_rows(list_stream.staged_table(spark, out).collect())
-    batch = normalized_rows(lists.staged_entries(spark, medium).collect())
+    batch = normalized_rows(lists.staged_entries(spark, root).collect())
     assert first == batch
     assert again == batch
 
@@ -40,7 +44,9 @@ def test_later_capture_replaces_earlier(spark, medium):
 def test_page_monitor_counts_distinct_paths(spark, medium):
     out = tempfile.mkdtemp(prefix="starloom-monitor-")
     monitors.run_page_monitor(spark, medium, out)
-    monitors.run_page_monitor(spark, medium, out)
+    first = normalized_rows(monitors.page_rollup(spark, out).collect())
+    monitors.run_page_monitor(spark, medium, out)  # a restart from the checkpoint adds nothing
     rows = monitors.page_rollup(spark, out).collect()
+    assert normalized_rows(rows) == first
     pages = lists.page_file_owners(spark, medium).where("is_page").count()
     assert sum(r["pages"] for r in rows) >= pages

@@ -6,7 +6,7 @@ more than ``d`` parts, so at least one part is the same in both.  A hash of each
 part's content is its key.  Sets that share a key, directly or through others, form a
 cluster, and no pair with enough similarity lies across clusters.  Parts with
 few shingles would bring unrelated sets together; some spare parts make it safe
-to leave out that many of them.
+to leave out that many of them.  Clusters that are still large are split by dealing the shingles anew.
 
 **Trees.**  Each cluster's sets are the leaves of a binary tree, ordered by size.
 A node holds the OR of its sets' bitmaps, where each shingle sets one bit, and
@@ -17,7 +17,8 @@ shingles.
 
 Equal sets are one leaf.  Large clusters are dealt into blocks of about
 :data:`BLOCK` sets: each block is joined by itself, then representatives of what is connected in
-the blocks, and then, only where a cluster is still in several parts, all pairs of blocks.
+the blocks, and then, where a cluster is still in several parts, all sets outside its largest part
+with every block.
 
 Null text and text without words have an empty set and no links.  Rows without an id
 count as id -1; rows that share an id are one document, with the links of all its texts.
@@ -26,6 +27,7 @@ count as id -1; rows that share an id are one document, with the links of all it
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +65,12 @@ def size_classes(size: int, percent: int) -> list[int]:
     return [high - 1] + ([after - 1] if high * percent <= 100 * size else [])
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two different sets share at least one if their similarity reaches ``percent``."""
+def part_keys(shingles: np.ndarray, percent: int, split: int = 0) -> np.ndarray:
+    """Keys of which two different sets share at least one if their similarity reaches ``percent``.
+
+    That holds for every ``split``, each of which deals the shingles into parts anew.
+    """
+    dealt = mix(shingles + np.uint64(split))
     keys = []
     for largest in size_classes(len(shingles), percent) if len(shingles) else ():
         differences = 2 * largest * (100 - percent) // (100 + percent)
@@ -72,7 +78,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets are similar enough
         spare = (differences + 5) // 10
         parts = differences + 1 + spare
-        part = ((shingles >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+        part = (dealt % np.uint64(parts)).astype(np.int64)
         counts = np.bincount(part, minlength=parts)
         order = np.argsort(part, kind="stable")
         edges = np.concatenate([[0], np.cumsum(counts)])
@@ -107,6 +113,17 @@ def described_sets(text: Column, width: int, percent: int) -> Column:
     return F.arrow_udf(describe, SET)(text.cast("binary"))
 
 
+def key_column(text: Column, width: int, percent: int, split: int) -> Column:
+    """The part keys of a text column under one split."""
+
+    def find(texts: pa.Array) -> pa.Array:
+        rows = [part_keys(shingle_set(text.as_py(), width), percent, split) for text in texts]
+        values = np.concatenate([np.empty(0, np.int64), *rows])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(values))
+
+    return F.arrow_udf(find, ArrayType(LongType()))(text)
+
+
 class SignatureTree:
     """The sets of one block or of two, as a tree over their order by size."""
 
@@ -216,14 +233,34 @@ def linked(cells: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(join_cells, LINKS)
 
 
-def clusters_of(sets: DataFrame) -> DataFrame:
-    """``(node, cluster)`` for the distinct sets that share part keys with others."""
-    keyed = sets.select("node", F.explode("keys").alias("key"))
+def clusters_of(keyed: DataFrame) -> DataFrame:
+    """``(node, cluster)`` for the sets of ``keyed`` (``node, key``) that share keys with others."""
     shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     links = keyed.join(shared.select("key", "least"), "key").select(F.col("node").alias("a"), F.col("least").alias("b"))
     return components(links.where("a <> b").distinct()).withColumnRenamed("component", "cluster")
 
 
+def split_large_clusters(clusters: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Split clusters of more than :data:`BLOCK` sets with keys from other splits.
+
+    Short texts that share a common line may share a key by chance, but rarely
+    one under every split, while similar sets always do.  The splits go on as long as
+    each takes a tenth of the sets out of large clusters.
+    """
+    finished, split, before = [], 0, None
+    while True:
+        sized = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
+        large = materialize(sized.where(F.col("n") > BLOCK).select("node", "cluster"), "clusters")
+        size = large.count()
+        if not size or (before is not None and 10 * size > 9 * before):
+            return reduce(DataFrame.union, finished, clusters.select("node", "cluster"))
+        finished.append(sized.where(F.col("n") <= BLOCK).select("node", "cluster"))
+        before, split = size, split + 1
+        keys = F.explode(key_column(F.col("text"), width, percent, split))
+        keyed = large.join(texts, "node").select("node", "cluster", keys.alias("key"))
+        clusters = clusters_of(materialize(keyed.select("node", F.xxhash64("cluster", "key").alias("key")), "part_keys"))
+
+
 def similarity_components(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -240,19 +277,20 @@ def similarity_components(docs: DataFrame, width: int = 3, percent: int = 90) ->
     filled = described.where("n_shingles > 0")
     sets = filled.groupBy("content").agg(F.min(F.struct("id", "text_hash")).alias("first"), F.first("keys").alias("keys"))
     sets = sets.select("content", F.col("first.id").alias("node"), "first.text_hash", "keys")
-    cluster = clusters_of(sets)
-    sized = cluster.join(cluster.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    members = materialize(
-        sized.select("node", "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block")), "clusters"
-    )
-    wanted = sets.select("node", "text_hash").join(members.select("node"), "node", "left_semi")
+    cluster = materialize(clusters_of(sets.select("node", F.explode("keys").alias("key"))), "clusters")
+    wanted = sets.select("node", "text_hash").join(cluster.select("node"), "node", "left_semi")
     texts = materialize(
         ids.select(F.col("id").alias("node"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
         .join(wanted, ["node", "text_hash"], "left_semi")
         .dropDuplicates(["node", "text_hash"]),
         "cluster_texts",
     )
+    cluster = split_large_clusters(cluster, texts, width, percent)
+    sized = cluster.join(cluster.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    members = materialize(
+        sized.select("node", "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block")), "clusters"
+    )
     own = members.select(
         "cluster", F.col("block").alias("first"), F.col("block").alias("second"), F.lit(0).alias("side"), F.col("node").alias("label"), "node"
     )
@@ -295,17 +333,22 @@ def _links_between_blocks(large: DataFrame, links: DataFrame, texts: DataFrame,
     )
     upper = materialize(linked(tops, texts, width, percent), "links")
     parts = materialize(labelled(links.union(upper)), "clusters")
-    # Clusters that are still in several parts are compared block by block.
-    open_clusters = parts.groupBy("cluster").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    rest = parts.join(open_clusters.select("cluster"), "cluster", "left_semi").withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    # In clusters that are still in several parts, every set outside the largest part is compared with all blocks.
+    sizes = parts.groupBy("cluster", "label").agg(F.count("*").alias("n"))
+    open_clusters = sizes.groupBy("cluster").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), (F.sum("n") - F.max("n")).alias("others")
+    ).where("others > 0")
+    chunks = F.ceil(F.col("others") / BLOCK)
+    known = parts.join(open_clusters, "cluster").withColumn("chunks", chunks)
+    blockwise = known.select(
+        "cluster", F.col("block").alias("first"), _each("chunks").alias("second"), F.lit(0).alias("side"), "label", "node"
     )
-    pairs = rest.where("other <> block").select(
-        "cluster",
-        F.least("block", "other").alias("first"),
-        F.greatest("block", "other").alias("second"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
-        "label",
-        "node",
+    outside = known.where("label <> main").select(
+        "cluster", _each("blocks").alias("first"), F.pmod(F.xxhash64("node"), "chunks").alias("second"), F.lit(1).alias("side"), "label", "node"
     )
-    return upper.union(materialize(linked(pairs, texts, width, percent), "links"))
+    return upper.union(materialize(linked(blockwise.union(outside), texts, width, percent), "links"))
+
+
+def _each(count: str) -> Column:
+    """One row for each number from 0 to below ``count``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))

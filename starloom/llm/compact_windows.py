@@ -8,14 +8,13 @@ tree over the numbers, cut off where a window is shorter than the shortest passa
 about two windows for each passage length of text.
 
 Windows with the same min-hash meet in one group.  Each of them is paired with
-the window of the group's shortest document, never with all others, so the
-pairs grow with the text.  Where the windows of enough hash functions overlap
+the window of the group's first document, never with all others, so the pairs
+grow with the text.  Where the windows of enough hash functions overlap
 in both documents, the passages are compared shingle by shingle.
 
-The result has one row for each repeated passage of a document and the shorter
-document (or, at equal length, that with the smaller id) that holds it too.
-The document that comes first in this order keeps the passage: none is
-reported for it there.  Null and short texts have no passages.  Rows without an
+The result has one row for each repeated passage of a document and a document
+with a smaller id that holds it too.  The first document with a passage keeps
+it: none is reported for it there.  Null and short texts have no passages.  Rows without an
 id count as id -1.
 """
 
@@ -38,28 +37,29 @@ HASHES = 4
 ENOUGH = 2  # hash functions that must agree
 PERCENT = 80  # similarity of two passages
 GAP = 2 * WIDTH  # shingles between matches of one passage: two edited words
+LOWEST_BITS = np.uint64((1 << 20) - 1)
+PLACE_BITS = 30  # of the start and of the end of a window, packed with the hash function into one number
+BROADCAST_IDS = 4_000_000  # ids up to this number, 32 MB, are sent to every executor
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
-WINDOW = StructType(
-    [StructField("key", LongType()), *[StructField(n, IntegerType()) for n in ("hash", "first", "last")]]
-)
+WINDOW = StructType([StructField("key", LongType()), StructField("window", LongType())])
 PASSAGE = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 
 
 def compact_windows(numbers: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """``(first, centre, last)``: passages within ``[first, last)`` that contain ``centre`` have its number as their smallest.
 
-    Of equal numbers the middle one is taken first, which keeps the tree flat
-    in repetitive text.
+    The lowest bits are replaced by a hash of the position, so that equal numbers
+    are taken in random order, which keeps the tree flat in repetitive text.
     """
+    places = mix(np.arange(1, len(numbers) + 1, dtype=np.uint64)) & LOWEST_BITS
+    numbers = (numbers & ~LOWEST_BITS) | places
     windows, todo = [], [(0, len(numbers))]
     while todo:
         first, last = todo.pop()
         if last - first < shortest:
             continue
-        part = numbers[first:last]
-        smallest = np.flatnonzero(part == part.min())
-        centre = first + int(smallest[len(smallest) // 2])
+        centre = first + int(numbers[first:last].argmin())
         windows.append((first, centre, last))
         todo += [(first, centre), (centre + 1, last)]
     return windows
@@ -73,7 +73,7 @@ def text_windows(text: bytes | None) -> list[np.ndarray]:
         numbers = mix(shingles + np.uint64(function + 1) * np.uint64(0x9E3779B97F4A7C15))
         windows = np.array(compact_windows(numbers, SHORTEST - WIDTH + 1), dtype=np.int64).reshape(-1, 3)
         keys = numbers[windows[:, 1]].view(np.int64)
-        found.append((keys, np.full(len(windows), function), windows[:, 0], windows[:, 2]))
+        found.append((keys, (function << 2 * PLACE_BITS) | (windows[:, 0] << PLACE_BITS) | windows[:, 2]))
     return [np.concatenate(columns) for columns in zip(*found)]
 
 
@@ -85,23 +85,28 @@ def window_column(text: Column) -> Column:
         edges = pa.array(np.cumsum([0, *[len(row[0]) for row in rows]]), pa.int32())
         empty = [np.empty(0, np.int64)] * len(WINDOW)
         columns = [np.concatenate(column) for column in zip(empty, *rows)]
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
-        values = [pa.array(column).cast(kind) for column, kind in zip(columns, types)]
-        return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(values, names=WINDOW.names))
+        return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(list(map(pa.array, columns)), names=WINDOW.names))
 
     return F.arrow_udf(find, ArrayType(WINDOW))(text.cast("binary"))
 
 
-def agreeing_regions(windows: list[dict]) -> list[tuple[int, int, int, int]]:
+def unpacked(window: int) -> tuple[int, int, int]:
+    """Hash function, start and end of a window."""
+    places = (1 << PLACE_BITS) - 1
+    return window >> 2 * PLACE_BITS, (window >> PLACE_BITS) & places, window & places
+
+
+def agreeing_regions(windows: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     """Where windows of enough hash functions overlap, in this document and in the other.
 
-    ``windows`` have ``hash, first, last`` and ``other_first, other_last``.
+    Each item has a packed window of this document and one of the other.
     Overlapping windows are united, and a union counts if enough functions are in it.
     """
     regions = []
     shortest = SHORTEST - WIDTH + 1
-    for window in sorted(windows, key=lambda w: (w["first"], w["last"])):
-        span = [window["first"], window["last"], window["other_first"], window["other_last"]]
+    spans_by_start = sorted((*unpacked(own)[1:], *unpacked(other)) for own, other in windows)
+    for first, last, function, other_first, other_last in spans_by_start:
+        span = [first, last, other_first, other_last]
         for region in regions:
             spans = region["span"]
             if (
@@ -109,10 +114,10 @@ def agreeing_regions(windows: list[dict]) -> list[tuple[int, int, int, int]]:
                 and min(spans[3], span[3]) - max(spans[2], span[2]) >= shortest
             ):
                 region["span"] = [min(spans[0], span[0]), max(spans[1], span[1]), min(spans[2], span[2]), max(spans[3], span[3])]
-                region["hashes"].add(window["hash"])
+                region["hashes"].add(function)
                 break
         else:
-            regions.append({"span": span, "hashes": {window["hash"]}})
+            regions.append({"span": span, "hashes": {function}})
     return [tuple(region["span"]) for region in regions if len(region["hashes"]) >= ENOUGH]
 
 
@@ -144,11 +149,14 @@ def verified_passages(text: Column, other: Column, windows: Column) -> Column:
     """Word ranges of ``text`` that repeat a passage of ``other``."""
 
     def verify(texts: pa.Array, others: pa.Array, windows: pa.Array) -> pa.Array:
-        rows = []
+        rows, latest, theirs = [], None, None
         for text, other, candidates in zip(texts, others, windows):
-            own, theirs = (WORDS.shingles(t.as_py(), WIDTH) for t in (text, other))
+            own = WORDS.shingles(text.as_py(), WIDTH)
+            if latest is None or other != latest:  # rows with the same other document mostly follow each other
+                latest, theirs = other, WORDS.shingles(other.as_py(), WIDTH)
             found = set()
-            for first, last, other_first, other_last in agreeing_regions(candidates.as_py()):
+            pairs = [(c["window"], c["other_window"]) for c in candidates.as_py()]
+            for first, last, other_first, other_last in agreeing_regions(pairs):
                 passages = similar_passages(own[first:last], theirs[other_first:other_last])
                 found |= {(first + start, first + end + WIDTH - 1) for start, end in passages}
             rows.append([{"start": start, "end": end} for start, end in sorted(found)])
@@ -161,23 +169,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """``(doc_id, other_id, start, end)``: words ``[start, end)`` of a document repeat a passage of the other one."""
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text")
     windows = materialize(
-        texts.withColumn("size", F.length("text")).select("id", "size", F.explode(window_column(F.col("text"))).alias("w"))
-        .select("id", "size", "w.*"),
-        "compact_windows",
+        texts.select("id", F.explode(window_column(F.col("text"))).alias("w")).select("id", "w.*"), "compact_windows"
     )
-    order = F.struct("size", "id", "first", "last")
-    groups = windows.groupBy("key").agg(F.min(order).alias("head"), F.max(F.struct("size", "id")).alias("tail"))
-    shared = groups.where("head.size <> tail.size or head.id <> tail.id").select("key", "head")
-    window = F.struct("hash", "first", "last", F.col("head.first").alias("other_first"), F.col("head.last").alias("other_last"))
-    pairs = (
-        windows.join(shared, "key")
-        .where("id <> head.id")
-        .groupBy("id", F.col("head.id").alias("other_id"))
-        .agg(F.collect_list(window).alias("windows"), F.count_distinct("hash").alias("hashes"))
-        .where(F.col("hashes") >= ENOUGH)
+    groups = windows.groupBy("key").agg(F.min("id").alias("other_id"), F.max("id").alias("last_id"))
+    shared = groups.where("other_id < last_id").select("key", "other_id")
+    grouped = materialize(windows.join(shared, "key"), "shared_windows")
+    heads = grouped.where("id = other_id").groupBy("key").agg(F.min("window").alias("other_window"))
+    pairs = materialize(
+        grouped.where("id > other_id")
+        .join(heads, "key")
+        .groupBy("id", "other_id")
+        .agg(F.collect_list(F.struct("window", "other_window")).alias("windows"))
+        .where(F.size(F.array_distinct(F.transform("windows", lambda w: F.shiftright(w["window"], 2 * PLACE_BITS)))) >= ENOUGH),
+        "passage_pairs",
     )
-    others = texts.select(F.col("id").alias("other_id"), F.col("text").alias("other_text"))
-    found = pairs.join(texts, "id").join(others, "other_id")
+    ids = materialize(pairs.select("id").union(pairs.select("other_id")).distinct(), "passage_documents")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    wanted = materialize(texts.join(ids, "id", "left_semi"), "passage_texts")
+    others = wanted.select(F.col("id").alias("other_id"), F.col("text").alias("other_text"))
+    found = pairs.join(wanted, "id").join(others, "other_id")
     passages = found.select("id", "other_id", F.explode(verified_passages(F.col("text"), F.col("other_text"), F.col("windows"))).alias("p"))
     return passages.select(F.col("id").alias("doc_id"), "other_id", "p.*").distinct()
 
@@ -194,7 +204,7 @@ def cut_words(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """The documents without the passages that an earlier document in the order above keeps.
+    """The documents without the passages that a document with a smaller id keeps.
 
     A document of which no word is left is removed.
     """

@@ -32,7 +32,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000  # about 350 MB
 
 
 class PieceModel:
@@ -68,7 +68,7 @@ class PieceModel:
 
     def legal(self, left: str, right: str) -> bool:
         """Whether the two pieces may follow each other."""
-        if len(self.neighbours) > REMEMBERED_WORDS:
+        if len(self.neighbours) > REMEMBERED_WORDS // 3:
             self.neighbours.clear()
         known = self.neighbours[left, right] = self.merged(left + right) == [left, right]
         return known

@@ -36,6 +36,10 @@ def _sum(values: Column, term) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: (total + term(value)).bitwiseAND(WORD_MASK))
 
 
+def _hash_with(seed: int):
+    return lambda value: F.xxhash64(F.lit(seed), value)
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the fingerprint of column ``text`` as an array of longs.
 
@@ -46,9 +50,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         "_clauses", F.flatten(F.transform("_paragraphs", lambda line: F.split(line, CLAUSE_END)))
     )
     for seed in range(SEEDS):
-        hashed = hashed.withColumn(
-            f"_bits{seed}", F.transform("_clauses", lambda clause, seed=seed: F.xxhash64(F.lit(seed), clause))
-        )
+        hashed = hashed.withColumn(f"_bits{seed}", F.transform("_clauses", _hash_with(seed)))
     identity = [
         _sum(F.col("_paragraphs"), lambda line, k=k: F.xxhash64(F.lit(SEEDS + k), line).bitwiseAND(WORD_MASK))
         for k in range(IDENTITY)

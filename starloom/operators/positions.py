@@ -13,18 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.materialize import materialize
+
 
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row under ``order``.
 
-    After the range-partitioned sort, ``monotonically_increasing_id`` holds the
-    partition number in its upper bits and the row's place inside the sorted
-    partition in its lower 33 bits, so no further shuffle is needed.  The
-    partition sizes (one row per partition) give each partition's offset.
+    The range-partitioned sort is written once with each row's partition and its
+    place there; the partition sizes and the final positions both come from
+    that table, so they always belong to the same partitioning.
     ``order`` must be a total order (break ties with a unique column).
     """
-    row_id = F.monotonically_increasing_id()
-    sorted_rows = df.orderBy(*order).withColumn("_id", row_id).select(
+    # The upper bits of the id hold the partition number, the lower 33 bits the place in it.
+    sorted_rows = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "positions").select(
         "*",
         F.shiftright(F.col("_id"), 33).alias("_part"),
         F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
@@ -39,6 +40,6 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "ra
     ).select("_part", "_offset")
     # One row per partition: a bounded table, safe to broadcast.
     positioned = sorted_rows.join(F.broadcast(offsets), "_part")
-    return positioned.withColumn(name, (F.col("_local") + F.col("_offset") + 1).cast("int")).drop(
+    return positioned.withColumn(name, (F.col("_local") + F.col("_offset") + 1)).drop(
         "_id", "_part", "_local", "_offset"
     )

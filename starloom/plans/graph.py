@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.components import components
 from starloom.operators.materialize import materialize, materialize_observed
 from starloom.plans.catalog import (
     animes_table,
@@ -21,9 +22,6 @@ from starloom.plans.catalog import (
 )
 from starloom.sources.feeds import CATALOG, read_feed
 
-MAX_ROUNDS = 10_000
-
-
 def relation_graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(nodes, directed edges ``src -> dst``) of the catalog's anime relations.
 
@@ -40,40 +38,11 @@ def relation_graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, component)`` with the smallest node id of each undirected component.
-
-    Each round takes the minimum label over a node's neighbours, then jumps
-    one pointer (a node adopts its label's label), which roughly halves path
-    lengths per round.
-    """
-    undirected = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    undirected = materialize(undirected, "components")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "components")
-    for _ in range(MAX_ROUNDS):
-        offered = undirected.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        smallest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = smallest.join(
-            smallest.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        compared = jumped.join(labels.withColumnRenamed("label", "previous"), "node")
-        written, seen = materialize_observed(
-            compared, "components", changed=F.count_if(F.col("label") != F.col("previous"))
-        )
-        labels = written.select("node", "label")
-        if seen["changed"] == 0:
-            break
-    return labels
-
-
 def franchise_components(spark: SparkSession, root: str) -> DataFrame:
     """Each title's franchise: the smallest title id of its component and its size."""
     nodes, edges = relation_graph(spark, root)
-    labels = connected_components(nodes, edges)
+    linked = components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("animeID"), F.col("label").alias("component_id"), "component_size"
@@ -88,7 +57,7 @@ def reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ), "reach", rows=F.count(F.lit(1)))
     visited = frontier
     hops = 1
-    while seen["rows"] > 0 and hops < MAX_ROUNDS:
+    while seen["rows"] > 0:
         hops += 1
         advanced = frontier.join(steps.withColumnRenamed("src", "node"), "node").select(
             "source", F.col("dst").alias("node")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.positions import with_global_position
 from starloom.operators.topk import rank_within
 from starloom.plans.catalog import company_table, parse_catalog, stageable_records
-from starloom.plans.fact import JOIN_KEY, build_fact, distinct_entries, favorite_pairs
+from starloom.plans.fact import JOIN_KEY, distinct_entries, favorite_pairs
 from starloom.plans.lists import staged_entries
 from starloom.plans.profiles import staged_favorites, users_dimension
 from starloom.sources.feeds import CATALOG, read_feed
@@ -95,7 +95,7 @@ def user_list_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("titles"),
         F.sum("episodes").cast("bigint").alias("episodes_watched"),
         F.count_if(F.col("score_count") > 0).cast("bigint").alias("scored_titles"),
-        (F.sum("score_sum") / F.sum("score_count")).cast("double").alias("mean_score"),
+        F.try_divide(F.sum("score_sum"), F.sum("score_count")).cast("double").alias("mean_score"),
     )
     by_status = per_title.select("username", F.explode("statuses").alias("status")).groupBy(
         "username", "status"
@@ -111,10 +111,6 @@ def user_list_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fact-based analyses
 
-def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return build_fact(staged_entries(spark, root), staged_favorites(spark, root))
-
-
 def _genre_pairs(spark: SparkSession, root: str) -> DataFrame:
     staged = stageable_records(parse_catalog(read_feed(spark, root, CATALOG)))
     genres = company_table(staged, "genre", "genre")
@@ -123,20 +119,23 @@ def _genre_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def _fact_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (username, animeID) of the fact with whether it is a favourite."""
-    return _fact(spark, root).groupBy(*JOIN_KEY).agg(F.bool_or("favorite").alias("favorite"))
+    pairs = staged_entries(spark, root).select(*JOIN_KEY).distinct()
+    favorites = favorite_pairs(staged_favorites(spark, root))
+    return pairs.join(favorites, JOIN_KEY, "left").withColumn("favorite", F.coalesce("favorite", F.lit(False)))
 
 
 def popular_genres(spark: SparkSession, root: str) -> DataFrame:
     """Genres by distinct user-title list pairs, with distinct users and favourites."""
-    joined = _fact_pairs(spark, root).join(_genre_pairs(spark, root), "animeID")
+    genres = _genre_pairs(spark, root)
+    names = genres.groupBy("genre_id").agg(F.min("genre_name").alias("genre_name"))
+    joined = _fact_pairs(spark, root).join(genres.select("animeID", "genre_id"), "animeID")
     per_genre = joined.groupBy("genre_id").agg(
-        F.min("genre_name").alias("genre_name"),
         F.count(F.lit(1)).cast("bigint").alias("entries"),
         F.count_distinct("username").cast("bigint").alias("users"),
         F.count_if("favorite").cast("bigint").alias("favorites"),
     )
-    ranked = with_global_position(per_genre, [F.col("entries").desc(), F.col("genre_id").asc()])
-    return ranked.select("rank", "genre_id", "genre_name", "entries", "users", "favorites")
+    ranked = with_global_position(per_genre.join(names, "genre_id"), [F.col("entries").desc(), F.col("genre_id").asc()])
+    return ranked.select(F.col("rank").cast("int"), "genre_id", "genre_name", "entries", "users", "favorites")
 
 
 def user_favorite_genres(spark: SparkSession, root: str, k: int = 3, username: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ version untouched; a stop at any point leaves at most an uncommitted folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from starloom.plans.staging import (
     stage_lists,
     stage_profiles,
 )
-from starloom.schemas import ALL_TABLES, ANIME_LIST, STAGED_TABLES
+from starloom.schemas import ALL_TABLES, ANIME_LIST
 from starloom.session import new_work_dir
 from starloom.sinks import versioned
 from starloom.sources.feeds import LIST_PAGES, read_feed
@@ -62,7 +64,7 @@ def live_counts(spark: SparkSession, publish_root: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, root: str, publish_root: str) -> DataFrame:
-    """Stage, check, publish all ten tables together, then reconcile."""
+    """Stage, check, reconcile what was written with what was staged, and only then publish all ten tables together."""
     version, folder = versioned.new_version(publish_root)
     staged = stage_all(spark, root, folder, fmt="parquet")
     live = live_counts(spark, publish_root)
@@ -78,26 +80,24 @@ def full_refresh(spark: SparkSession, root: str, publish_root: str) -> DataFrame
     fact.observe(observation, F.count(F.lit(1)).alias("rows")).sortWithinPartitions("username", "animeID") \
         .write.mode("errorifexists").parquet(staged.path(ANIME_LIST.name))
     fact_rows = int(observation.get["rows"])
-    versioned.commit(spark, publish_root, version, [spec.name for spec in ALL_TABLES], "parquet",
-                     {"staged_rows": {**staged.counts, ANIME_LIST.name: fact_rows}})
-
-    counts = [valid_key_count(versioned.read_published(spark, publish_root, spec.name), spec.name)
-              for spec in STAGED_TABLES]
-    counts.append(versioned.read_published(spark, publish_root, ANIME_LIST.name).agg(
-        F.count(F.lit(1)).cast("bigint").alias("valid_rows")).select(F.lit(ANIME_LIST.name).alias("table_name"),
-                                                                     "valid_rows"))
-    union = counts[0]
-    for part in counts[1:]:
-        union = union.unionByName(part)
-    loaded = {r["table_name"]: r["valid_rows"] for r in union.collect()}
     staged_rows = {**staged.counts, ANIME_LIST.name: fact_rows}
-    passed_before = {r["table_name"]: r["passed"] for r in checks}
-    rows = []
-    for spec in ALL_TABLES:
-        ok = passed_before.get(spec.name, True) and loaded[spec.name] == staged_rows[spec.name] \
-            and loaded[spec.name] > 0
-        rows.append((spec.name, staged_rows[spec.name], live_rows.get(spec.name), loaded[spec.name], ok))
-    return spark.createDataFrame(rows, REPORT_DDL)
+    counts = [
+        spark.read.parquet(staged.path(spec.name)).agg(
+            F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("loaded_rows")
+        )
+        for spec in ALL_TABLES
+    ]
+    loaded = {r["table_name"]: r["loaded_rows"] for r in reduce(DataFrame.union, counts).collect()}
+    report = [
+        (spec.name, staged_rows[spec.name], live_rows.get(spec.name), loaded[spec.name],
+         loaded[spec.name] == staged_rows[spec.name] and loaded[spec.name] > 0)
+        for spec in ALL_TABLES
+    ]
+    if not all(passed for *_, passed in report):
+        raise PublishRejected(report)
+    versioned.commit(spark, publish_root, version, [spec.name for spec in ALL_TABLES], "parquet",
+                     {"staged_rows": staged_rows})
+    return spark.createDataFrame(report, REPORT_DDL)
 
 
 def star_schema_full_refresh(spark: SparkSession, root: str) -> DataFrame:

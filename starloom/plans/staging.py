@@ -1,7 +1,7 @@
 """Stage the three feeds into nine tables, counting rows while writing.
 
 Each feed is read and parsed once.  The parsed catalog and the classified
-profiles feed several tables, so they are persisted before the writes; every
+profiles feed several tables, so they are written once before the tables; every
 write carries an ``Observation`` that counts its rows as they pass, so the
 row ledger needs no second scan.  Quarantined records, files and entries are
 written beside the tables with their reasons.
@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.materialize import materialize
 from starloom.plans import catalog, lists, profiles
 from starloom.schemas import STAGED_TABLES, TABLES_BY_NAME
 from starloom.sinks.csv import write_csv
@@ -60,48 +60,35 @@ def _write_counted(df: DataFrame, path: str, fmt: str, name: str) -> int:
 
 
 def stage_catalog(spark: SparkSession, root: str, result: StagingResult) -> None:
-    parsed = catalog.parse_catalog(read_feed(spark, root, CATALOG)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        catalog.quarantined_records(parsed).write.mode("errorifexists").parquet(
-            f"{result.folder}/_quarantine/catalog"
-        )
-        tables = catalog.catalog_tables(catalog.stageable_records(parsed))
-        for name in CATALOG_TABLES:
-            result.counts[name] = _write_counted(tables[name], result.path(name), result.fmt, name)
-    finally:
-        parsed.unpersist()
+    parsed = materialize(catalog.parse_catalog(read_feed(spark, root, CATALOG)), "staging")
+    catalog.quarantined_records(parsed).write.mode("errorifexists").parquet(
+        f"{result.folder}/_quarantine/catalog"
+    )
+    tables = catalog.catalog_tables(catalog.stageable_records(parsed))
+    for name in CATALOG_TABLES:
+        result.counts[name] = _write_counted(tables[name], result.path(name), result.fmt, name)
 
 
 def stage_lists(spark: SparkSession, root: str, result: StagingResult) -> None:
-    classified = lists.classify_pages(lists.latest_pages(read_feed(spark, root, LIST_PAGES))).persist(
-        StorageLevel.MEMORY_AND_DISK
+    classified = materialize(lists.classify_pages(lists.latest_pages(read_feed(spark, root, LIST_PAGES))), "staging")
+    lists.quarantine_of(classified).write.mode("errorifexists").parquet(
+        f"{result.folder}/_quarantine/list_pages"
+    )
+    result.counts["staging_anime_list"] = _write_counted(
+        lists.entries_of(classified), result.path("staging_anime_list"), result.fmt, "staging_anime_list"
     )
-    try:
-        lists.quarantine_of(classified).write.mode("errorifexists").parquet(
-            f"{result.folder}/_quarantine/list_pages"
-        )
-        result.counts["staging_anime_list"] = _write_counted(
-            lists.entries_of(classified), result.path("staging_anime_list"), result.fmt, "staging_anime_list"
-        )
-    finally:
-        classified.unpersist()
 
 
 def stage_profiles(spark: SparkSession, root: str, result: StagingResult) -> None:
-    classified = profiles.classify_profiles(read_feed(spark, root, PROFILES)).persist(
-        StorageLevel.MEMORY_AND_DISK
+    classified = materialize(profiles.classify_profiles(read_feed(spark, root, PROFILES)), "staging")
+    classified.where(F.col("problem").isNotNull()).select("path", F.col("problem").alias("reason")).write.mode(
+        "errorifexists"
+    ).parquet(f"{result.folder}/_quarantine/profiles")
+    valid = classified.where(F.col("problem").isNull())
+    result.counts["users"] = _write_counted(profiles.users_table(valid), result.path("users"), result.fmt, "users")
+    result.counts["staging_favorite"] = _write_counted(
+        profiles.favorites_table(valid), result.path("staging_favorite"), result.fmt, "staging_favorite"
     )
-    try:
-        classified.where(F.col("problem").isNotNull()).select("path", F.col("problem").alias("reason")).write.mode(
-            "errorifexists"
-        ).parquet(f"{result.folder}/_quarantine/profiles")
-        valid = classified.where(F.col("problem").isNull())
-        result.counts["users"] = _write_counted(profiles.users_table(valid), result.path("users"), result.fmt, "users")
-        result.counts["staging_favorite"] = _write_counted(
-            profiles.favorites_table(valid), result.path("staging_favorite"), result.fmt, "staging_favorite"
-        )
-    finally:
-        classified.unpersist()
 
 
 def stage_all(spark: SparkSession, root: str, folder: str, fmt: str = "parquet") -> StagingResult:

@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered = context.getCheckpointDir()
     if registered:
         return registered.rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-checkpoints-"))
     return context.getCheckpointDir().rstrip("/")
 

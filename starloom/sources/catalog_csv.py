@@ -2,7 +2,7 @@
 
 The downloader writes the header by hand, padded with spaces (two different
 paddings across files) and ended with CRLF, and the rows with a CSV writer
-(LF endings, minimal quoting, doubled quotes, multi-line cells).  Reading uses
+(LF or CRLF endings, minimal quoting, doubled quotes, multi-line cells).  Reading uses
 LF as the record separator with multi-line cells, keeps every value untrimmed
 and as text, and cleans every kind of space out of the header names, so a
 trailing carriage return on the header cannot survive into a column name.
@@ -44,6 +44,7 @@ def read_catalog_csv(spark: SparkSession, root: str, prefix: str = "", suffix: s
     raw = normalize_headers(spark.read.options(**CSV_OPTIONS).csv(paths))
     return raw.select(
         F.col("animeID").try_cast("bigint").alias("animeID"),
-        *[F.col(c) for c in raw.columns if c != "animeID"],
+        *[F.col(c) for c in raw.columns[:-1] if c != "animeID"],
+        F.regexp_replace(raw.columns[-1], r"\r$", "").alias(raw.columns[-1]),
         url_decoded(F.col("_metadata.file_name")).alias("file_name"),
     )

@@ -17,10 +17,6 @@ PROFILES = "user_json"
 RESPONSES = "api_responses"
 REQUEST_KEYS = "request_keys"
 
-
-# Compressed bytes of a small feed given to one task when it is spread out.
-SMALL_FEED_BYTES_PER_TASK = 128 * 1024
-
 # The columns of each captured feed table.
 FEED_SCHEMAS = {
     CATALOG: "animeID bigint, " + ", ".join(f"{c} string" for c in CATALOG_COLUMNS[1:]) + ", file_name string",
@@ -33,31 +29,18 @@ FEED_SCHEMAS = {
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one captured feed table from ``root``.
+    """Read one captured feed table from ``root``."""
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(root, name))
 
-    Feed rows carry whole documents, so one compressed split can hold much
-    parsing work.  A feed smaller than a single split would be parsed by one or
-    two tasks; its rows are spread round-robin over up to one partition per
-    ``SMALL_FEED_BYTES_PER_TASK`` of file (at most one per core).  Any larger
-    feed already has a split per 128 MB and is read as it is, with no shuffle.
-    """
-    path = feed_path(root, name)
-    df = spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
-    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    total = _total_bytes(spark, path)
-    if total < split_bytes:
-        tasks = min(spark.sparkContext.defaultParallelism, max(1, -(-total // SMALL_FEED_BYTES_PER_TASK)))
-        if tasks > 1:
-            df = df.repartition(tasks)
-    return df
 
+def feed_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
 
-def _total_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(filesystem.getContentSummary(hadoop_path).getLength())
 
+def feed_pattern(root: str, name: str) -> str:
+    """A pattern that matches the feed's path only.
 
-def feed_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+    A file stream takes a plain path as a folder to watch; for a pattern it also
+    accepts a single file.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.plans import lists
 from starloom.schemas import STAGING_ANIME_LIST
 from starloom.session import new_work_dir
-from starloom.sources.feeds import FEED_SCHEMAS, LIST_PAGES
+from starloom.sources.feeds import FEED_SCHEMAS, LIST_PAGES, feed_pattern
 from starloom.streaming import batches
 
 INDEX_SCHEMA = "path string, fetched_at timestamp"
@@ -29,10 +29,10 @@ QUARANTINE_SCHEMA = "path string, fetched_at timestamp, entry_index int, reason
 
 def page_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The list-page feed as a stream of (path, fetched_at, body) rows."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[LIST_PAGES]).option("pathGlobFilter", f"{LIST_PAGES}.parquet")
+    reader = spark.readStream.schema(FEED_SCHEMAS[LIST_PAGES])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(feed_pattern(root, LIST_PAGES))
 
 
 def _process_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:

@@ -13,29 +13,31 @@ from pyspark.sql import functions as F
 from starloom.functions.json import strict_from_json
 from starloom.plans.lists import file_owner_columns
 from starloom.session import new_work_dir
-from starloom.sources.feeds import FEED_SCHEMAS, LIST_PAGES, RESPONSES
+from starloom.sources.feeds import FEED_SCHEMAS, LIST_PAGES, RESPONSES, feed_pattern
 from starloom.streaming import batches
 
+CAPTURE_SCHEMA = "hour timestamp, path string, fetched_at timestamp, username string, entries int"
 PAGE_BODY = "struct<anime:array<struct<mal_id:bigint>>>"
 
 
 def feed_stream(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return spark.readStream.schema(FEED_SCHEMAS[feed]).option("pathGlobFilter", f"{feed}.parquet").parquet(root)
+    """A feed table, stored as one file or as a folder of part files, as a stream."""
+    return spark.readStream.schema(FEED_SCHEMAS[feed]).parquet(feed_pattern(root, feed))
 
 
 def hourly_page_captures(stream: DataFrame) -> DataFrame:
-    """Distinct (hour, path) captures of list pages with owner and entry count.
+    """Distinct captures of list pages with their hour, owner and entry count.
 
-    ``dropDuplicates`` without a watermark keeps every (hour, path) key in the
-    state store, so a repeated or late row of a path is counted exactly once.
+    ``dropDuplicates`` without a watermark keeps every capture's key in the
+    state store, so a repeated or late row is written exactly once.
     """
     pages = stream.select(
         F.window("fetched_at", "1 hour").getField("start").alias("hour"),
-        "path", *file_owner_columns(F.col("path")),
+        "path", "fetched_at", *file_owner_columns(F.col("path")),
         F.size(strict_from_json(F.col("body"), PAGE_BODY).getField("anime")).alias("entries"),
     ).where("is_page")
-    return pages.dropDuplicates(["hour", "path"]).select(
-        "hour", "path", "username", F.when(F.col("entries") >= 0, F.col("entries")).alias("entries")
+    return pages.dropDuplicates(["path", "fetched_at", "entries"]).select(
+        "hour", "path", "fetched_at", "username", F.when(F.col("entries") >= 0, F.col("entries")).alias("entries")
     )
 
 
@@ -52,7 +54,10 @@ def run_page_monitor(spark: SparkSession, root: str, out: str) -> None:
 
 
 def page_rollup(spark: SparkSession, out: str) -> DataFrame:
-    captures = spark.read.parquet(f"{out}/captures")
+    """Hourly totals; of several captures of a path within an hour the latest counts."""
+    captures = spark.read.schema(CAPTURE_SCHEMA).parquet(f"{out}/captures").groupBy("hour", "path").agg(
+        F.max_by("entries", F.struct("fetched_at", "entries")).alias("entries"), F.max("username").alias("username")
+    )
     return captures.groupBy("hour").agg(
         F.count(F.lit(1)).cast("bigint").alias("pages"),
         F.coalesce(F.sum("entries"), F.lit(0)).cast("bigint").alias("entries"),

@@ -50,3 +50,13 @@ def test_page_monitor_counts_distinct_paths(spark, medium):
     assert normalized_rows(rows) == first
     pages = lists.page_file_owners(spark, medium).where("is_page").count()
     assert sum(r["pages"] for r in rows) >= pages
+
+
+def test_streams_read_feeds_of_several_part_files(spark, medium, tmp_path):
+    for feed in ("animelist_json", "api_responses"):
+        spark.read.parquet(f"{medium}/{feed}.parquet").repartition(5).write.parquet(f"{tmp_path}/{feed}.parquet")
+    jobs = (list_stream.incremental_list_stream, monitors.page_fetch_hourly_stream, monitors.response_outcomes_stream)
+    for job in jobs:
+        expected = normalized_rows(job(spark, medium).collect())
+        assert expected
+        assert normalized_rows(job(spark, str(tmp_path)).collect()) == expected

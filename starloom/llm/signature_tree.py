@@ -17,8 +17,7 @@ shingles.
 
 Equal sets are one leaf.  Large clusters are dealt into blocks of about
 :data:`BLOCK` sets: each block is joined by itself, then representatives of what is connected in
-the blocks, and then, where a cluster is still in several parts, all sets outside its largest part
-with every block.
+the blocks, and then, where a cluster is still in several parts, all pairs of blocks.
 
 Null text and text without words have an empty set and no links.  Rows without an id
 count as id -1; rows that share an id are one document, with the links of all its texts.
@@ -333,22 +332,17 @@ def _links_between_blocks(large: DataFrame, links: DataFrame, texts: DataFrame,
     )
     upper = materialize(linked(tops, texts, width, percent), "links")
     parts = materialize(labelled(links.union(upper)), "clusters")
-    # In clusters that are still in several parts, every set outside the largest part is compared with all blocks.
-    sizes = parts.groupBy("cluster", "label").agg(F.count("*").alias("n"))
-    open_clusters = sizes.groupBy("cluster").agg(
-        F.max_by("label", F.struct("n", "label")).alias("main"), (F.sum("n") - F.max("n")).alias("others")
-    ).where("others > 0")
-    chunks = F.ceil(F.col("others") / BLOCK)
-    known = parts.join(open_clusters, "cluster").withColumn("chunks", chunks)
-    blockwise = known.select(
-        "cluster", F.col("block").alias("first"), _each("chunks").alias("second"), F.lit(0).alias("side"), "label", "node"
+    # Clusters that are still in several parts are compared block by block, each pair of blocks once.
+    open_clusters = parts.groupBy("cluster").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
+    rest = parts.join(open_clusters.select("cluster"), "cluster", "left_semi").withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     )
-    outside = known.where("label <> main").select(
-        "cluster", _each("blocks").alias("first"), F.pmod(F.xxhash64("node"), "chunks").alias("second"), F.lit(1).alias("side"), "label", "node"
+    pairs = rest.where("other <> block").select(
+        "cluster",
+        F.least("block", "other").alias("first"),
+        F.greatest("block", "other").alias("second"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"),
+        "label",
+        "node",
     )
-    return upper.union(materialize(linked(blockwise.union(outside), texts, width, percent), "links"))
-
-
-def _each(count: str) -> Column:
-    """One row for each number from 0 to below ``count``."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    return upper.union(materialize(linked(pairs, texts, width, percent), "links"))

@@ -20,15 +20,21 @@ form one conversation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import groupby, islice, repeat
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 STRETCH = 1024
+BATCH_ROWS = 1024
+REMEMBERED = 4096  # role sequences whose repair a task keeps
 ROLES = ("system", "user", "assistant")
 START = len(ROLES)  # nothing written yet
 RELABEL, UNKNOWN, MERGE, INSERT = 3.0, 1.0, 1.0, 2.0
@@ -59,14 +65,15 @@ def label_costs(role: str | None) -> np.ndarray:
     return np.where(np.arange(len(ROLES)) == ROLES.index(role), 0.0, RELABEL)
 
 
-def stretch_costs(roles: list[str | None]) -> np.ndarray:
-    """The least cost from each role before a stretch to each role at its end."""
+@lru_cache(REMEMBERED)
+def stretch_costs(roles: tuple[str | None, ...]) -> list[float]:
+    """The least cost from each role before a stretch to each role at its end, row by row."""
     costs = np.where(np.eye(START + 1, dtype=bool), 0.0, np.inf)
     for role in roles:
         step = np.full((START + 1, START + 1), np.inf)
         step[:, :START] = JOIN_COSTS + label_costs(role)
         costs = (costs[:, :, None] + step[None]).min(axis=1)
-    return costs
+    return costs.ravel().tolist()
 
 
 def cheapest_path(steps: list[np.ndarray], start: int, end: int | None = None) -> list[int]:
@@ -84,7 +91,8 @@ def cheapest_path(steps: list[np.ndarray], start: int, end: int | None = None) -
     return path[::-1]
 
 
-def repair(roles: list[str | None], start: int = START, end: int | None = None) -> list[tuple[str, str, str | None]]:
+@lru_cache(REMEMBERED)
+def repair(roles: tuple[str | None, ...], start: int = START, end: int | None = None) -> list[tuple[str, str, str | None]]:
     """For each turn: the role it is written in, ``turn`` or ``merge``, and an empty turn to insert before it."""
     steps = []
     for role in roles:
@@ -99,55 +107,54 @@ def repair(roles: list[str | None], start: int = START, end: int | None = None)
     return repaired
 
 
-def runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Cut sorted batches into one frame for each value of the keys, also across batches."""
-    rest: pd.DataFrame | None = None
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        if rows.empty:
-            continue
-        values = rows[keys]
-        changed = np.flatnonzero((values.ne(values.shift()) & ~(values.isna() & values.shift().isna())).any(axis=1).to_numpy()[1:]) + 1
-        edges = [0, *changed.tolist()]
-        for first, last in zip(edges, edges[1:]):
-            yield rows.iloc[first:last]
-        rest = rows.iloc[edges[-1] :]
-    if rest is not None and len(rest):
-        yield rest
-
-
-def _costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for stretch in runs(batches, ["conv", "stretch"]):
-        first = stretch.iloc[0]
-        roles = [None if pd.isna(role) else role for role in stretch["role"]]
-        yield pd.DataFrame({"conv": [first["conv"]], "stretch": [first["stretch"]], "costs": [stretch_costs(roles).ravel()]})
-
-
-def _borders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for conversation in runs(batches, ["conv"]):
-        steps = [np.asarray(costs).reshape(START + 1, START + 1) for costs in conversation["costs"]]
-        path = cheapest_path(steps, START)
-        yield conversation[["conv", "stretch"]].assign(start=[START, *path[:-1]], end=path)
-
-
-def _render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for stretch in runs(batches, ["conv", "stretch"]):
-        roles = [None if pd.isna(role) else role for role in stretch["role"]]
-        plan = repair(roles, int(stretch["start"].iloc[0]), int(stretch["end"].iloc[0]))
-        rendered = []
-        for (role, kind, between), text in zip(plan, stretch["text"].fillna("")):
-            empty = f"{OPEN.format(role=between)}{CLOSE}" if between else ""
-            rendered.append(f"\n{text}" if kind == "merge" else f"{empty}{OPEN.format(role=role)}{text}")
-        # A turn is closed where the next one is not merged into it; the next stretch closes this one's last.
-        closed = [
-            f"{'' if kind == 'merge' or (i == 0 and stretch['start'].iloc[0] == START) else CLOSE}{text}"
-            for i, ((_, kind, _), text) in enumerate(zip(plan, rendered))
-        ]
-        if stretch["last"].iloc[0]:
-            closed[-1] += CLOSE
-        yield stretch[["conv_id", "turn", "role"]].assign(
-            written_role=[p[0] for p in plan], action=[p[1] for p in plan], inserted_role=[p[2] for p in plan], rendered=closed
-        )
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, BATCH_ROWS)):
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _costs(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """``(conv, stretch, costs)`` from sorted ``(conv, stretch, turn, role)``."""
+    for (conv, stretch), turns in groupby(rows, itemgetter(0, 1)):
+        yield conv, stretch, stretch_costs(tuple(role for *_, role in turns))
+
+
+def _borders(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """``(conv, stretch, start, end)`` from sorted ``(conv, stretch, costs)``."""
+    for conv, stretches in groupby(rows, itemgetter(0)):
+        _, numbers, costs = zip(*stretches)
+        path = cheapest_path([np.array(c).reshape(START + 1, START + 1) for c in costs], START)
+        yield from zip(repeat(conv), numbers, [START, *path], path)
+
+
+def _render(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Rendered turns from sorted ``(conv, stretch, turn, role, text, conv_id, start, end, last)``."""
+    for _, turns in groupby(rows, itemgetter(0, 1)):
+        _, _, numbers, roles, texts, ids, starts, ends, lasts = zip(*turns)
+        plan = repair(roles, starts[0], ends[0])
+        for i, (written, kind, between) in enumerate(plan):
+            text = texts[i] or ""
+            if kind == "merge":
+                rendered = f"\n{text}"
+            else:
+                # A turn is closed where the next one is not merged into it, also across stretches.
+                closing = "" if i == 0 and starts[0] == START else CLOSE
+                empty = f"{OPEN.format(role=between)}{CLOSE}" if between else ""
+                rendered = f"{closing}{empty}{OPEN.format(role=written)}{text}"
+            if lasts[0] and i == len(plan) - 1:
+                rendered += CLOSE
+            yield ids[i], numbers[i], roles[i], written, kind, between, rendered
+
+
+def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], ddl: str) -> DataFrame:
+    """Apply a function over the rows of each partition, as tuples."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return df.mapInArrow(lambda batches: in_batches(function(rows_of(batches)), schema), ddl)
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
@@ -164,19 +171,16 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         "role",
         "text",
     )
-    costs = (
-        rows.select("conv", "stretch", "turn", "role")
-        .repartition("conv", "stretch")
-        .sortWithinPartitions("conv", "stretch", "turn", "role")
-        .mapInPandas(_costs, "conv string, stretch long, costs array<double>")
+    turns = rows.select("conv", "stretch", "turn", "role").repartition("conv", "stretch")
+    costs = map_rows(
+        turns.sortWithinPartitions("conv", "stretch", "turn", "role"), _costs, "conv string, stretch long, costs array<double>"
     )
-    borders = (
-        costs.repartition("conv")
-        .sortWithinPartitions("conv", "stretch")
-        .mapInPandas(_borders, "conv string, stretch long, start int, end int")
+    borders = map_rows(
+        costs.repartition("conv").sortWithinPartitions("conv", "stretch"), _borders, "conv string, stretch long, start int, end int"
     )
     lasts = borders.groupBy("conv").agg(F.max("stretch").alias("last_stretch"))
     known = borders.join(lasts, "conv").withColumn("last", F.col("stretch") == F.col("last_stretch")).drop("last_stretch")
     types = dict(conversations.dtypes)
     schema = f"conv_id {types['conv_id']}, turn {types['turn']}, role string, written_role string, action string, inserted_role string, rendered string"
-    return rows.join(known, ["conv", "stretch"]).repartition("conv", "stretch").sortWithinPartitions(*order).mapInPandas(_render, schema)
+    placed = rows.join(known, ["conv", "stretch"]).select(*order, "conv_id", "start", "end", "last")
+    return map_rows(placed.repartition("conv", "stretch").sortWithinPartitions(*order), _render, schema)

@@ -9,8 +9,12 @@ from starloom.functions.dates import date_as_written, instant_as_utc_ntz
 from starloom.functions.json import strict_from_json
 from starloom.plans.lists import latest_capture
 from starloom.schemas import PROFILE_BODY_TYPE, USERS
+from starloom.session import new_work_dir
+from starloom.sinks import versioned
 from starloom.sources.feeds import PROFILES, read_feed
 
+STORED_USERS = USERS.ddl + ", fetched_at timestamp, path string"
+
 
 def classify_profiles(files: DataFrame) -> DataFrame:
     """Latest capture per path, its parsed body and a rejection reason or null."""
@@ -107,11 +111,26 @@ def merge_users(existing: DataFrame, incoming_valid: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
+def upsert_users(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
+    """Merge profile files into the users table stored at ``target`` and return the table.
+
+    The stored table keeps each capture's time and path, so the same files give
+    the same table in any order and any number of runs.
+    """
+    stored = versioned.current_commit(spark, target)
+    if stored is None:
+        existing = spark.createDataFrame([], STORED_USERS)
+    else:
+        existing = spark.read.schema(STORED_USERS).parquet(versioned.table_path(target, stored, USERS.name))
+    version, folder = versioned.new_version(target)
+    merge_users(existing, valid_profiles(files)).write.mode("errorifexists").parquet(f"{folder}/{USERS.name}")
+    versioned.commit(spark, target, version, [USERS.name], "parquet")
+    return spark.read.schema(STORED_USERS).parquet(f"{folder}/{USERS.name}").drop("path")
+
+
 def users_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every profile file into an empty users table, one row per user_id."""
-    empty = spark.createDataFrame([], USERS.ddl + ", fetched_at timestamp, path string")
-    merged = merge_users(empty, valid_profiles(read_feed(spark, root, PROFILES)))
-    return merged.select(*USERS.columns, "fetched_at")
+    """Merge every profile file into a new users table, one row per user_id."""
+    return upsert_users(spark, read_feed(spark, root, PROFILES), new_work_dir(spark, "users"))
 
 
 def profile_stats_reconciliation(spark: SparkSession, root: str) -> DataFrame:

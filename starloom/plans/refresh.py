@@ -29,7 +29,7 @@ from starloom.plans.staging import (
 from starloom.schemas import ALL_TABLES, ANIME_LIST
 from starloom.session import new_work_dir
 from starloom.sinks import versioned
-from starloom.sources.feeds import LIST_PAGES, read_feed
+from starloom.sources.feeds import CATALOG, LIST_PAGES, PROFILES, read_feed
 
 REPORT_DDL = "table_name string, staged_rows bigint, live_rows bigint, loaded_rows bigint, passed boolean"
 
@@ -110,21 +110,21 @@ def star_schema_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 def catalog_staging(spark: SparkSession, root: str) -> DataFrame:
     """Parse the catalog once, write six staged tables, return their row counts."""
     result = StagingResult(folder=new_work_dir(spark, "catalog_staging"), fmt="parquet")
-    stage_catalog(spark, root, result)
+    stage_catalog(read_feed(spark, root, CATALOG), result)
     return result.ledger(spark, list(CATALOG_TABLES))
 
 
 def profile_staging(spark: SparkSession, root: str) -> DataFrame:
     """Write the staged users and favourites tables, return their row counts."""
     result = StagingResult(folder=new_work_dir(spark, "profile_staging"), fmt="parquet")
-    stage_profiles(spark, root, result)
+    stage_profiles(read_feed(spark, root, PROFILES), result)
     return result.ledger(spark, list(PROFILE_TABLES))
 
 
 def list_page_staging(spark: SparkSession, root: str) -> DataFrame:
     """Write staging_anime_list (counted while writing) and return its rows."""
     result = StagingResult(folder=new_work_dir(spark, "list_staging"), fmt="parquet")
-    stage_lists(spark, root, result)
+    stage_lists(read_feed(spark, root, LIST_PAGES), result)
     return result.read(spark, "staging_anime_list")
 
 

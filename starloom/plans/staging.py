@@ -59,8 +59,8 @@ def _write_counted(df: DataFrame, path: str, fmt: str, name: str) -> int:
     return int(observation.get["rows"])
 
 
-def stage_catalog(spark: SparkSession, root: str, result: StagingResult) -> None:
-    parsed = materialize(catalog.parse_catalog(read_feed(spark, root, CATALOG)), "staging")
+def stage_catalog(records: DataFrame, result: StagingResult) -> None:
+    parsed = materialize(catalog.parse_catalog(records), "staging")
     catalog.quarantined_records(parsed).write.mode("errorifexists").parquet(
         f"{result.folder}/_quarantine/catalog"
     )
@@ -69,8 +69,8 @@ def stage_catalog(spark: SparkSession, root: str, result: StagingResult) -> None
         result.counts[name] = _write_counted(tables[name], result.path(name), result.fmt, name)
 
 
-def stage_lists(spark: SparkSession, root: str, result: StagingResult) -> None:
-    classified = materialize(lists.classify_pages(lists.latest_pages(read_feed(spark, root, LIST_PAGES))), "staging")
+def stage_lists(files: DataFrame, result: StagingResult) -> None:
+    classified = materialize(lists.classify_pages(lists.latest_pages(files)), "staging")
     lists.quarantine_of(classified).write.mode("errorifexists").parquet(
         f"{result.folder}/_quarantine/list_pages"
     )
@@ -79,8 +79,8 @@ def stage_lists(spark: SparkSession, root: str, result: StagingResult) -> None:
     )
 
 
-def stage_profiles(spark: SparkSession, root: str, result: StagingResult) -> None:
-    classified = materialize(profiles.classify_profiles(read_feed(spark, root, PROFILES)), "staging")
+def stage_profiles(files: DataFrame, result: StagingResult) -> None:
+    classified = materialize(profiles.classify_profiles(files), "staging")
     classified.where(F.col("problem").isNotNull()).select("path", F.col("problem").alias("reason")).write.mode(
         "errorifexists"
     ).parquet(f"{result.folder}/_quarantine/profiles")
@@ -91,10 +91,16 @@ def stage_profiles(spark: SparkSession, root: str, result: StagingResult) -> Non
     )
 
 
-def stage_all(spark: SparkSession, root: str, folder: str, fmt: str = "parquet") -> StagingResult:
-    """Stage all nine tables from the feeds under ``root`` into ``folder``."""
+def stage_feeds(records: DataFrame, pages: DataFrame, profile_files: DataFrame, folder: str, fmt: str = "parquet") -> StagingResult:
+    """Stage all nine tables from catalog records, list-page files and profile files into ``folder``."""
     result = StagingResult(folder=folder, fmt=fmt)
-    stage_catalog(spark, root, result)
-    stage_lists(spark, root, result)
-    stage_profiles(spark, root, result)
+    stage_catalog(records, result)
+    stage_lists(pages, result)
+    stage_profiles(profile_files, result)
     return result
+
+
+def stage_all(spark: SparkSession, root: str, folder: str, fmt: str = "parquet") -> StagingResult:
+    """Stage all nine tables from the feeds under ``root`` into ``folder``."""
+    feeds = [read_feed(spark, root, name) for name in (CATALOG, LIST_PAGES, PROFILES)]
+    return stage_feeds(*feeds, folder, fmt)

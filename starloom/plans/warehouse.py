@@ -20,7 +20,7 @@ from starloom.plans.quality import reconciliation_report, valid_key_count
 from starloom.plans.staging import StagingResult, stage_all
 from starloom.schemas import ANIME_LIST, STAGED_TABLES, TABLES_BY_NAME, TableSpec
 from starloom.session import new_work_dir
-from starloom.sinks.csv import read_csv, read_headerless_csv
+from starloom.sinks.csv import read_csv_bytes
 from starloom.functions.text import cast_text, replace_invalid_chars
 
 
@@ -62,7 +62,7 @@ def load_table(spark: SparkSession, database: str, spec: TableSpec, staged_folde
                fmt: str = "csv") -> None:
     """Append one staged folder to its table, matching columns by name, or by position if there is no header."""
     if fmt == "csv":
-        text = read_csv(spark, staged_folder) if header else read_headerless_csv(spark, staged_folder, spec.columns)
+        text = read_csv_bytes(spark, staged_folder, None if header else spec.columns)
     else:
         text = spark.read.format(fmt).load(staged_folder)
         text = text.select(*[F.col(c).cast("string") for c in text.columns])

@@ -112,7 +112,8 @@ def fit(featured: DataFrame) -> DataFrame:
     )
     names = gaussian.moment_names(SIZE)
     schema = "_lang string, _source string, " + ", ".join(f"{name} double" for name in names)
-    cores = dealt.groupBy(*GROUP, "_block").applyInPandas(_block_moments, schema)
+    # Without this shuffle, Spark would group the blocks where the join left them: a whole group in one task.
+    cores = dealt.repartition(*GROUP, "_block").groupBy(*GROUP, "_block").applyInPandas(_block_moments, schema)
     groups = materialize(cores.groupBy(GROUP).agg(*[F.sum(name).alias(name) for name in names]), "outlier_groups")
     prior = groups.groupBy("_lang").agg(*[F.sum(name).alias(f"_all_{name}") for name in names])
     settled = groups.join(prior, "_lang").select(

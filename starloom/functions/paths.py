@@ -37,8 +37,3 @@ def page_from_file_name(name: Column) -> Column:
     digits = F.regexp_extract(stem, r"_([0-9]+)$", 1)
     page = F.when(stem.contains("_") & (digits != ""), digits.try_cast("bigint"))
     return F.when(page > 0, page)
-
-
-def url_decoded(name: Column) -> Column:
-    """Decode a URL-encoded file name, keeping a literal ``+`` as it is."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

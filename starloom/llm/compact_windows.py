@@ -9,8 +9,10 @@ about two windows for each passage length of text.
 
 Windows with the same min-hash meet in one group.  Each of them is paired with
 the window of the group's first document, never with all others, so the pairs
-grow with the text.  Where the windows of enough hash functions overlap
-in both documents, the passages are compared shingle by shingle.
+grow with the text.  Where enough hash functions give two documents such a pair,
+the match is followed from the shared shingle in both directions, always at the
+place in the other text that continues it, so phrases that occur again elsewhere
+do not end it.
 
 The result has one row for each repeated passage of a document and a document
 with a smaller id that holds it too.  The first document with a passage keeps
@@ -38,11 +40,12 @@ ENOUGH = 2  # hash functions that must agree
 PERCENT = 80  # similarity of two passages
 GAP = 2 * WIDTH  # shingles between matches of one passage: two edited words
 LOWEST_BITS = np.uint64((1 << 20) - 1)
-PLACE_BITS = 30  # of the start and of the end of a window, packed with the hash function into one number
+PLACE_BITS = 40  # of the place of a window's centre, packed with the hash function into one number
+PLACES = (1 << PLACE_BITS) - 1
 BROADCAST_IDS = 4_000_000  # ids up to this number, 32 MB, are sent to every executor
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
-WINDOW = StructType([StructField("key", LongType()), StructField("window", LongType())])
+WINDOW = StructType([StructField("key", LongType()), StructField("place", LongType())])
 PASSAGE = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 
 
@@ -71,9 +74,8 @@ def text_windows(text: bytes | None) -> list[np.ndarray]:
     found = []
     for function in range(HASHES):
         numbers = mix(shingles + np.uint64(function + 1) * np.uint64(0x9E3779B97F4A7C15))
-        windows = np.array(compact_windows(numbers, SHORTEST - WIDTH + 1), dtype=np.int64).reshape(-1, 3)
-        keys = numbers[windows[:, 1]].view(np.int64)
-        found.append((keys, (function << 2 * PLACE_BITS) | (windows[:, 0] << PLACE_BITS) | windows[:, 2]))
+        centres = np.array([centre for _, centre, _ in compact_windows(numbers, SHORTEST - WIDTH + 1)], dtype=np.int64)
+        found.append((numbers[centres].view(np.int64), (function << PLACE_BITS) | centres))
     return [np.concatenate(columns) for columns in zip(*found)]
 
 
@@ -90,58 +92,51 @@ def window_column(text: Column) -> Column:
     return F.arrow_udf(find, ArrayType(WINDOW))(text.cast("binary"))
 
 
-def unpacked(window: int) -> tuple[int, int, int]:
-    """Hash function, start and end of a window."""
-    places = (1 << PLACE_BITS) - 1
-    return window >> 2 * PLACE_BITS, (window >> PLACE_BITS) & places, window & places
+def reach(own: np.ndarray, other: np.ndarray) -> tuple[int, int, int]:
+    """How far a match that starts both arrays goes: its end in each, and the length of its first exact run.
 
+    After a difference it goes on at the next equal shingles, those with the least shift first.
+    """
+    i = j = exact = 0
+    while True:
+        length = min(len(own) - i, len(other) - j)
+        differs = own[i : i + length] != other[j : j + length]
+        run = int(differs.argmax()) if differs.any() else length
+        i, j, exact = i + run, j + run, exact or run
+        skipped, there = np.nonzero(own[i : i + GAP + 1, None] == other[None, j : j + 2 * GAP + 1])
+        if not len(skipped):
+            return i, j, exact
+        nearest = np.lexsort((skipped, np.abs(skipped - there)))[0]
+        i, j = i + int(skipped[nearest]), j + int(there[nearest])
+
+
+def similar(own: np.ndarray, other: np.ndarray) -> bool:
+    mine, theirs = np.unique(own), np.unique(other)
+    shared = len(np.intersect1d(mine, theirs, assume_unique=True))
+    return 100 * shared >= PERCENT * (len(mine) + len(theirs) - shared)
 
-def agreeing_regions(windows: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Where windows of enough hash functions overlap, in this document and in the other.
 
-    Each item has a packed window of this document and one of the other.
-    Overlapping windows are united, and a union counts if enough functions are in it.
+def similar_passages(own: np.ndarray, other: np.ndarray, matches: set[tuple[int, int]]) -> set[tuple[int, int]]:
+    """Ranges of ``own`` shingles around places of ``matches`` that a passage of ``other`` repeats.
+
+    If a match is not similar enough as a whole, its exact run may still be a passage.
     """
-    regions = []
-    shortest = SHORTEST - WIDTH + 1
-    spans_by_start = sorted((*unpacked(own)[1:], *unpacked(other)) for own, other in windows)
-    for first, last, function, other_first, other_last in spans_by_start:
-        span = [first, last, other_first, other_last]
-        for region in regions:
-            spans = region["span"]
-            if (
-                min(spans[1], span[1]) - max(spans[0], span[0]) >= shortest
-                and min(spans[3], span[3]) - max(spans[2], span[2]) >= shortest
-            ):
-                region["span"] = [min(spans[0], span[0]), max(spans[1], span[1]), min(spans[2], span[2]), max(spans[3], span[3])]
-                region["hashes"].add(function)
-                break
-        else:
-            regions.append({"span": span, "hashes": {function}})
-    return [tuple(region["span"]) for region in regions if len(region["hashes"]) >= ENOUGH]
-
-
-def similar_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-    """Ranges of ``own`` shingles that a passage of ``other`` matches with enough similarity."""
-    if not len(own) or not len(other):
-        return []
-    values, places = np.unique(other, return_index=True)
-    at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-    matched = np.flatnonzero(values[at] == own)
-    if not len(matched):
-        return []
-    place = places[at[matched]]
-    steps = np.diff(matched)
-    breaks = np.flatnonzero((steps > GAP) | (np.abs(np.diff(place) - steps) > GAP)) + 1
-    found = []
-    for run, there in zip(np.split(matched, breaks), np.split(place, breaks)):
-        first, last = int(run[0]), int(run[-1]) + 1
-        if last - first < SHORTEST - WIDTH + 1:
+    found, followed = set(), []
+    for i, j in sorted(matches):
+        if any(first <= i < last and low <= j - i <= high for first, last, low, high in followed):
             continue
-        mine, theirs = np.unique(own[first:last]), np.unique(other[there.min() : there.max() + 1])
-        shared = len(np.intersect1d(mine, theirs, assume_unique=True))
-        if 100 * shared >= PERCENT * (len(mine) + len(theirs) - shared):
-            found.append((first, last))
+        before, other_before, exact_before = reach(own[i::-1], other[j::-1])
+        after, other_after, exact_after = reach(own[i:], other[j:])
+        first, last = i + 1 - before, i + after
+        other_first, other_last = j + 1 - other_before, j + other_after
+        shifts = sorted((other_first - first, j - i, other_last - last))
+        repeated = last - first >= SHORTEST - WIDTH + 1 and similar(own[first:last], other[other_first:other_last])
+        if not repeated:
+            first, last, shifts = i + 1 - exact_before, i + exact_after, [j - i]
+            repeated = last - first >= SHORTEST - WIDTH + 1
+        followed.append((first, last, shifts[0], shifts[-1]))
+        if repeated:
+            found.add((first, last))
     return found
 
 
@@ -154,12 +149,9 @@ def verified_passages(text: Column, other: Column, windows: Column) -> Column:
             own = WORDS.shingles(text.as_py(), WIDTH)
             if latest is None or other != latest:  # rows with the same other document mostly follow each other
                 latest, theirs = other, WORDS.shingles(other.as_py(), WIDTH)
-            found = set()
-            pairs = [(c["window"], c["other_window"]) for c in candidates.as_py()]
-            for first, last, other_first, other_last in agreeing_regions(pairs):
-                passages = similar_passages(own[first:last], theirs[other_first:other_last])
-                found |= {(first + start, first + end + WIDTH - 1) for start, end in passages}
-            rows.append([{"start": start, "end": end} for start, end in sorted(found)])
+            matches = {(c["place"] & PLACES, c["other_place"] & PLACES) for c in candidates.as_py()}
+            found = sorted(similar_passages(own, theirs, matches))
+            rows.append([{"start": first, "end": last + WIDTH - 1} for first, last in found])
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
     return F.arrow_udf(verify, ArrayType(PASSAGE))(text.cast("binary"), other.cast("binary"), windows)
@@ -174,13 +166,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     groups = windows.groupBy("key").agg(F.min("id").alias("other_id"), F.max("id").alias("last_id"))
     shared = groups.where("other_id < last_id").select("key", "other_id")
     grouped = materialize(windows.join(shared, "key"), "shared_windows")
-    heads = grouped.where("id = other_id").groupBy("key").agg(F.min("window").alias("other_window"))
+    heads = grouped.where("id = other_id").groupBy("key").agg(F.min("place").alias("other_place"))
     pairs = materialize(
         grouped.where("id > other_id")
         .join(heads, "key")
         .groupBy("id", "other_id")
-        .agg(F.collect_list(F.struct("window", "other_window")).alias("windows"))
-        .where(F.size(F.array_distinct(F.transform("windows", lambda w: F.shiftright(w["window"], 2 * PLACE_BITS)))) >= ENOUGH),
+        .agg(F.collect_list(F.struct("place", "other_place")).alias("windows"))
+        .where(F.size(F.array_distinct(F.transform("windows", lambda w: F.shiftright(w["place"], PLACE_BITS)))) >= ENOUGH),
         "passage_pairs",
     )
     ids = materialize(pairs.select("id").union(pairs.select("other_id")).distinct(), "passage_documents")

@@ -89,6 +89,16 @@ def test_repeated_passage_is_found_and_cut_once(spark):
     assert kept == {i: t.replace(f"{passage} ", "") if i in (1, 2, 3) else t for i, t in enumerate(texts)}
 
 
+def test_repeated_phrases_do_not_end_a_passage(spark):
+    rng = random.Random(11)
+    phrase, refrain = prose(rng, 5), prose(rng, 8)
+    twice = f"{prose(rng, 12)} {phrase} {prose(rng, 15)} {phrase} {prose(rng, 23)}"
+    song = " ".join(f"{prose(rng, 32)} {refrain}" for _ in range(6))
+    texts = [f"{prose(rng, 70)} {passage} {prose(rng, 70)}" for passage in (twice, song) for _ in range(2)]
+    found = {(row["doc_id"], row["other_id"], row["start"], row["end"]) for row in compact_windows.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(1, 0, 70, 130), (3, 2, 70, 310)}
+
+
 def test_compact_windows_cover_each_passage_once():
     numbers = np.random.default_rng(4).integers(0, 2**63, 90, dtype=np.uint64)
     windows = compact_windows.compact_windows(numbers, 10)

@@ -8,8 +8,11 @@ tree over the numbers, cut off where a window is shorter than the shortest passa
 about two windows for each passage length of text.
 
 Windows with the same min-hash meet in one group.  Each of them is paired with
-the window of the group's first document, never with all others, so the pairs
-grow with the text.  Where enough hash functions give two documents such a pair,
+a window of the group's first document, and then with one of the next document if
+its centre is in no passage found so far.  This settles groups of copies with
+pairs that grow with the text.  Early documents may hold only a part of a passage
+that later ones share, so the windows still left are compared all with all; these
+pairs grow with the square of what is left of a group.  Where enough hash functions give two documents such a pair,
 the match is followed from the shared shingle in both directions, always at the
 place in the other text that continues it, so phrases that occur again elsewhere
 do not end it.
@@ -23,6 +26,7 @@ id count as id -1.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,7 @@ WIDTH = 5  # words in a shingle
 SHORTEST = 50  # words in a passage
 HASHES = 4
 ENOUGH = 2  # hash functions that must agree
+ROUNDS = 2  # partners of a window before all windows left in its group are compared
 PERCENT = 80  # similarity of two passages
 GAP = 2 * WIDTH  # shingles between matches of one passage: two edited words
 LOWEST_BITS = np.uint64((1 << 20) - 1)
@@ -157,20 +162,10 @@ def verified_passages(text: Column, other: Column, windows: Column) -> Column:
     return F.arrow_udf(verify, ArrayType(PASSAGE))(text.cast("binary"), other.cast("binary"), windows)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``(doc_id, other_id, start, end)``: words ``[start, end)`` of a document repeat a passage of the other one."""
-    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text")
-    windows = materialize(
-        texts.select("id", F.explode(window_column(F.col("text"))).alias("w")).select("id", "w.*"), "compact_windows"
-    )
-    groups = windows.groupBy("key").agg(F.min("id").alias("other_id"), F.max("id").alias("last_id"))
-    shared = groups.where("other_id < last_id").select("key", "other_id")
-    grouped = materialize(windows.join(shared, "key"), "shared_windows")
-    heads = grouped.where("id = other_id").groupBy("key").agg(F.min("place").alias("other_place"))
+def passages_of_matches(matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(id, other_id, start, end)`` around matches ``(id, place, other_id, other_place)``."""
     pairs = materialize(
-        grouped.where("id > other_id")
-        .join(heads, "key")
-        .groupBy("id", "other_id")
+        matches.groupBy("id", "other_id")
         .agg(F.collect_list(F.struct("place", "other_place")).alias("windows"))
         .where(F.size(F.array_distinct(F.transform("windows", lambda w: F.shiftright(w["place"], PLACE_BITS)))) >= ENOUGH),
         "passage_pairs",
@@ -180,8 +175,41 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     wanted = materialize(texts.join(ids, "id", "left_semi"), "passage_texts")
     others = wanted.select(F.col("id").alias("other_id"), F.col("text").alias("other_text"))
     found = pairs.join(wanted, "id").join(others, "other_id")
-    passages = found.select("id", "other_id", F.explode(verified_passages(F.col("text"), F.col("other_text"), F.col("windows"))).alias("p"))
-    return passages.select(F.col("id").alias("doc_id"), "other_id", "p.*").distinct()
+    passages = F.explode(verified_passages(F.col("text"), F.col("other_text"), F.col("windows")))
+    return materialize(found.select("id", "other_id", passages.alias("p")).select("id", "other_id", "p.*"), "passages")
+
+
+def unsettled(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The windows whose centre is in no passage found for their document."""
+    ranges = passages.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    centre = F.col("place").bitwiseAND(PLACES)
+    inside = F.exists("ranges", lambda r: (r["start"] <= centre) & (centre <= r["end"] - WIDTH))
+    return windows.join(ranges, "id", "left").where(~F.coalesce(inside, F.lit(False))).drop("ranges")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``(doc_id, other_id, start, end)``: words ``[start, end)`` of a document repeat a passage of the other one."""
+    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text")
+    windows = materialize(
+        texts.select("id", F.explode(window_column(F.col("text"))).alias("w")).select("id", "w.*"), "compact_windows"
+    ).withColumn("partner", F.lit(None).cast("long"))
+    found = []
+    for _ in range(ROUNDS):
+        untried = F.col("partner").isNull() | (F.col("id") > F.col("partner"))
+        groups = windows.groupBy("key").agg(
+            F.min(F.when(untried, F.struct("id", "place"))).alias("head"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+        )
+        shared = groups.where("first_id < last_id").select(
+            "key", F.col("head.id").alias("other_id"), F.col("head.place").alias("other_place")
+        )
+        grouped = materialize(windows.drop("partner").join(shared, "key"), "shared_windows")
+        found.append(passages_of_matches(grouped.where("id > other_id"), texts))
+        windows = unsettled(grouped, found[-1]).select("key", "id", "place", F.col("other_id").alias("partner"))
+    left = materialize(windows.drop("partner"), "windows_left")
+    others = left.select("key", F.col("id").alias("other_id"), F.col("place").alias("other_place"))
+    found.append(passages_of_matches(left.join(others, "key").where("id > other_id"), texts))
+    passages = reduce(DataFrame.union, found)
+    return passages.select(F.col("id").alias("doc_id"), "other_id", "start", "end").distinct()
 
 
 def cut_words(text: bytes, ranges: list[tuple[int, int]]) -> bytes:

@@ -89,6 +89,15 @@ def test_repeated_passage_is_found_and_cut_once(spark):
     assert kept == {i: t.replace(f"{passage} ", "") if i in (1, 2, 3) else t for i, t in enumerate(texts)}
 
 
+def test_documents_with_parts_do_not_hide_a_passage(spark):
+    rng = random.Random(12)
+    words = prose(rng, 60).split(" ")
+    parts = [words[:48], words[12:], words[6:54], words[:45]]
+    texts = [f"{prose(rng, 70)} {' '.join(part)} {prose(rng, 70)}" for part in [*parts, words, words]]
+    found = {(row["doc_id"], row["other_id"], row["start"], row["end"]) for row in compact_windows.repeated_passages(documents(spark, texts)).collect()}
+    assert (5, 4, 70, 130) in found
+
+
 def test_repeated_phrases_do_not_end_a_passage(spark):
     rng = random.Random(11)
     phrase, refrain = prose(rng, 5), prose(rng, 8)

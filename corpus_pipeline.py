@@ -23,8 +23,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with similar shingles."""
-    return signature_tree.keep_one_of_each(docs)
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return signature_tree.keep_one_of_each(docs, width=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ adding or subtracting its vector (:func:`combine`), without the other text.
 The vector has two parts.  ``IDENTITY`` components are uniform hashes of the
 whole paragraph and tell different multisets of paragraphs apart.  The other
 components count, for each of ``DIMENSIONS`` hash bits, in how many of the
-paragraph's clauses the bit is set; four counters share one 62-bit word.
+paragraph's clauses the bit is set; two counters share one 62-bit word,
+which is enough for the clauses of any text that fits into a row.
 For two documents, the squared distance of these counters estimates how many
 clauses only one of them holds, which gives :func:`likeness`.
 
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 IDENTITY = 4  # uniform 62-bit components for equality
 SEEDS = 2  # hashes of each clause
-LANES = 15  # words of counters for each hash
-FIELDS = 4  # counters in a word
+LANES = 31  # words of counters for each hash
+FIELDS = 2  # counters in a word
 FIELD_MASK = (1 << LANES) - 1
 LOWEST_BITS = sum(1 << (LANES * field) for field in range(FIELDS))
 DIMENSIONS = SEEDS * LANES * FIELDS

@@ -58,9 +58,10 @@ def test_repairs_are_legal_and_cheapest():
     rng = random.Random(9)
     for _ in range(60):
         roles = [rng.choice(["system", "user", "assistant", "tool", None]) for _ in range(rng.randrange(1, 6))]
-        assert role_repair.stretch_costs(roles)[role_repair.START].min() == cheapest(roles)
+        costs = np.reshape(role_repair.stretch_costs(tuple(roles)), (-1, role_repair.START + 1))
+        assert costs[role_repair.START].min() == cheapest(roles)
         written = []
-        for role, action, inserted in role_repair.repair(roles):
+        for role, action, inserted in role_repair.repair(tuple(roles)):
             written += ([inserted] if inserted else []) + ([role] if action == "turn" else [])
         turns = written[1:] if written[0] == "system" else written
         assert turns == (["user", "assistant"] * len(turns))[: len(turns)]

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-PATH_TOKENS = 2  # leading path segments that become tokens
 LABEL = "verdict="
 
 
@@ -59,9 +58,9 @@ def listed_rule(rules: Sequence[ListedRule], host: Column, path: Column) -> Colu
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct host labels and leading path segments of a URL, marked by kind."""
+    """Distinct host labels and path segments of a URL, marked by kind."""
     labels = F.transform(F.filter(F.split(host, r"\."), lambda x: x != ""), lambda x: F.concat(F.lit("host:"), x))
-    segments = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, PATH_TOKENS)
+    segments = F.filter(F.split(path, "/"), lambda x: x != "")
     return F.array_distinct(F.concat(labels, F.transform(segments, lambda x: F.concat(F.lit("path:"), x))))
 
 

@@ -11,6 +11,7 @@ Long conversations are repaired in stretches of :data:`STRETCH` turn numbers.  F
 each stretch, a small matrix holds the least cost from every role before it to
 every role at its end; the matrices of a conversation give the roles at the
 borders, and each stretch is then repaired between its borders by itself.
+Conversations with many turns of equal or no number are cut by position instead.
 
 Turns are ordered by number, then role and text; those without a number come
 first, and repeated rows are turns of their own.  Null or unknown roles cost
@@ -32,6 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.operators.materialize import materialize
+from starloom.operators.positions import with_global_position
+
 STRETCH = 1024
 BATCH_ROWS = 1024
 REMEMBERED = 4096  # role sequences whose repair a task keeps
@@ -157,6 +161,20 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple
     return df.mapInArrow(lambda batches: in_batches(function(rows_of(batches)), schema), ddl)
 
 
+def cut_by_position(rows: DataFrame) -> DataFrame:
+    """The rows, with new stretches for conversations in which one has far more turns than turn numbers."""
+    sizes = rows.groupBy("conv", "stretch").count()
+    crowded = materialize(sizes.where(F.col("count") > 2 * STRETCH).select("conv").distinct(), "crowded_conversations")
+    if crowded.isEmpty():
+        return rows
+    order = [F.col(name) for name in ("conv", "turn", "role", "text")]
+    placed = with_global_position(rows.join(F.broadcast(crowded), "conv", "left_semi"), order, "position")
+    firsts = placed.groupBy("conv").agg(F.min("position").alias("first"))
+    stretch = F.floor((F.col("position") - F.col("first")) / STRETCH).cast("long")
+    cut = placed.join(F.broadcast(firsts), "conv").withColumn("stretch", stretch).select(rows.columns)
+    return rows.join(F.broadcast(crowded), "conv", "left_anti").select(rows.columns).union(cut)
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """One row for each turn: its role as written, what was done and its part of the rendered conversation.
 
@@ -171,6 +189,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         "role",
         "text",
     )
+    rows = cut_by_position(rows)
     turns = rows.select("conv", "stretch", "turn", "role").repartition("conv", "stretch")
     costs = map_rows(
         turns.sortWithinPartitions("conv", "stretch", "turn", "role"), _costs, "conv string, stretch long, costs array<double>"

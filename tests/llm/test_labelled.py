@@ -67,6 +67,24 @@ def test_repairs_are_legal_and_cheapest():
         assert turns == (["user", "assistant"] * len(turns))[: len(turns)]
 
 
+def test_turns_without_numbers_are_cut_into_stretches(spark, monkeypatch):
+    monkeypatch.setattr(role_repair, "STRETCH", 8)
+    stretches, costs = spark.sparkContext.accumulator(0), role_repair._costs
+
+    def counted(rows):
+        for conv, stretch, found in costs(rows):
+            stretches.add(1)
+            yield conv, stretch, found
+
+    monkeypatch.setattr(role_repair, "_costs", counted)
+    rows = [(None, None, ("user", "assistant")[i % 2], f"t{i}") for i in range(100)] + [(1, 0, "user", "hi")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = role_repair.format_conversations(frame).collect()
+    lines = [line for row in found for line in row["rendered"].split("\n") if line and not line.startswith("<|")]
+    assert sorted(lines) == sorted(row[3] for row in rows)
+    assert stretches.value >= 100 // 8
+
+
 def test_conversations_with_odd_rows(spark):
     rng = random.Random(10)
     rows = [(c, t, rng.choice(["user", "assistant", "system", None]), prose(rng, 3)) for c in (1, None) for t in range(25)]

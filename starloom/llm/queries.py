@@ -22,6 +22,7 @@ from starloom.llm import (
     role_repair,
     signature_tree,
     subword_toxicity,
+    token_transducer,
     url_rules,
 )
 from starloom.operators.materialize import materialize
@@ -34,6 +35,7 @@ LISTED_RULES = (
     url_rules.ListedRule("block", "com", "/de/"),
 )
 POSITIVE_SCORE = 0.3
+CONTEXT_TOKENS = 2048
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -118,3 +120,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return docs.select(
         "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), subword_toxicity.score(model, F.col("text")).alias("score")
     ).withColumn("predicted", (F.col("score") >= POSITIVE_SCORE).cast("int"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is longer than a context of 2048 tokens."""
+    counts = token_transducer.count_tokens(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

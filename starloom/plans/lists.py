@@ -94,10 +94,10 @@ def entry_problem(entry: Column) -> Column:
     )
 
 
-def page_entries(classified: DataFrame) -> DataFrame:
-    """Every entry of every accepted page with its position and problem."""
+def page_entries(classified: DataFrame, *others: str) -> DataFrame:
+    """Every entry of every accepted page with its position and problem, and ``others`` of the page's columns."""
     return classified.where(F.col("file_problem").isNull()).select(
-        "path", "fetched_at", "username", "page",
+        "path", "fetched_at", "username", "page", *others,
         F.posexplode("anime").alias("entry_index", "entry"),
     ).withColumn("entry_problem", entry_problem(F.col("entry")))
 

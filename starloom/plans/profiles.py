@@ -16,11 +16,13 @@ from starloom.sources.feeds import PROFILES, read_feed
 STORED_USERS = USERS.ddl + ", fetched_at timestamp, path string"
 
 
-def classify_profiles(files: DataFrame) -> DataFrame:
-    """Latest capture per path, its parsed body and a rejection reason or null."""
-    parsed = latest_capture(files.select(
-        "path", "fetched_at", strict_from_json(F.col("body"), PROFILE_BODY_TYPE).alias("profile")
-    ))
+def parse_profiles(files: DataFrame) -> DataFrame:
+    """Every capture with its parsed body."""
+    return files.select("path", "fetched_at", strict_from_json(F.col("body"), PROFILE_BODY_TYPE).alias("profile"))
+
+
+def with_problem(parsed: DataFrame) -> DataFrame:
+    """Parsed profiles with a rejection reason or null."""
     reason = (
         F.when(F.col("profile").isNull(), F.lit("body is not a JSON object"))
         .when(F.col("profile.user_id").isNull(), F.lit("user_id is null"))
@@ -29,6 +31,11 @@ def classify_profiles(files: DataFrame) -> DataFrame:
     return parsed.withColumn("problem", reason)
 
 
+def classify_profiles(files: DataFrame) -> DataFrame:
+    """Latest capture per path, its parsed body and a rejection reason or null."""
+    return with_problem(latest_capture(parse_profiles(files)))
+
+
 def valid_profiles(files: DataFrame) -> DataFrame:
     return classify_profiles(files).where(F.col("problem").isNull())
 
@@ -49,12 +56,12 @@ def users_table(valid: DataFrame) -> DataFrame:
     return valid.select(*user_columns(F.col("profile")))
 
 
-def favorites_table(valid: DataFrame) -> DataFrame:
-    """One row per favourite anime of each valid profile; manga and people ignored."""
+def favorites_table(valid: DataFrame, *others: str) -> DataFrame:
+    """One row per favourite anime of each valid profile, with ``others`` of its columns; manga and people ignored."""
     return valid.select(
-        F.col("profile.username").alias("username"),
+        F.col("profile.username").alias("username"), *others,
         F.explode(F.col("profile.favorites.anime")).alias("favorite"),
-    ).select("username", F.col("favorite.mal_id").alias("animeID"))
+    ).select("username", F.col("favorite.mal_id").alias("animeID"), *others)
 
 
 def profile_quarantine(files: DataFrame) -> DataFrame:

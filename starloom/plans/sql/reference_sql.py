@@ -39,6 +39,9 @@ QUERIES = {
     "response_outcomes_stream": (),
     "land_responses_json": (),
     "flatten_catalog_responses": (),
+    "fact_change_feed": (),
+    "user_profile_history": (),
+    "episode_retention": _LIST_CTES,
 }
 
 

@@ -99,6 +99,15 @@ def loaded_counts(spark: SparkSession, database: str, tables=STAGED_TABLES) -> D
     return out
 
 
+def load_by_position(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Load CSV files without a header line into a new table and return its rows."""
+    database = create_database(spark, new_work_dir(spark, "tables"))
+    create_table(spark, database, spec, _buckets(spark))
+    load_table(spark, database, spec, folder, header=False)
+    analyze(spark, database, spec)
+    return spark.table(f"{database}.{spec.name}")
+
+
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Stage the feeds as headed CSV, load them into fresh typed tables, count."""
     work = new_work_dir(spark, "warehouse")

@@ -56,15 +56,15 @@ def latest_capture(files: DataFrame) -> DataFrame:
     return latest.select("path", "fetched_at", *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
-def parse_page_files(files: DataFrame) -> DataFrame:
-    """Parse each page body where it is read, keeping only the entry fields.
+def parse_page_files(files: DataFrame, body_type: str = LIST_PAGE_BODY_TYPE) -> DataFrame:
+    """Parse each page body where it is read, keeping only the entry fields of ``body_type``.
 
     Parsing before any shuffle spreads the work over the scan tasks and sends
     the narrow entries, not the whole documents, through the exchange.
     """
     return files.select(
         "path", "fetched_at",
-        strict_from_json(F.col("body"), LIST_PAGE_BODY_TYPE).getField("anime").alias("anime"),
+        strict_from_json(F.col("body"), body_type).getField("anime").alias("anime"),
     )
 
 

@@ -2,7 +2,8 @@
 
 Each feed is one Parquet table under a root folder: ``anime_csv`` (catalog CSV
 records), ``animelist_json`` (list-page files: path, fetch time, body),
-``user_json`` (profile files), ``api_responses`` and ``request_keys``.
+``user_json`` (profile files), ``api_responses``, ``request_keys`` and
+``list_archive`` (typed list entries of an earlier download).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ LIST_PAGES = "animelist_json"
 PROFILES = "user_json"
 RESPONSES = "api_responses"
 REQUEST_KEYS = "request_keys"
+ARCHIVE = "list_archive"
 
 # The columns of each captured feed table.
 FEED_SCHEMAS = {
@@ -25,6 +27,8 @@ FEED_SCHEMAS = {
     RESPONSES: "request_id bigint, kind string, key string, batch int, page int, http_status int, "
                "fetched_at timestamp, body string",
     REQUEST_KEYS: "seq bigint, kind string, key string",
+    ARCHIVE: "entry_id bigint, username string, animeID bigint, watching_status int, score int, "
+             "watched_episodes int, watch_start_date date, favorite boolean",
 }
 
 

@@ -13,7 +13,8 @@ so the full users-by-titles product never leaves the executors.
 
 from __future__ import annotations
 
-from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix, MatrixEntry
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +31,18 @@ def dense_index(df: DataFrame, key: str, name: str) -> DataFrame:
 
 def to_block_matrix(entries: DataFrame, rows: int, cols: int, value: Column | None = None,
                     block_size: int = BLOCK_SIZE) -> BlockMatrix:
-    """A BlockMatrix from ``(i, j)`` rows (value 1.0 unless ``value`` is given)."""
+    """A BlockMatrix from ``(i, j)`` rows (value 1.0 unless ``value`` is given).
+
+    The cells go from the DataFrame into the matrix on the JVM; none passes through Python.
+    """
     cells = entries.select(F.col("i").cast("long"), F.col("j").cast("long"),
-                           (value if value is not None else F.lit(1.0)).cast("double").alias("v"))
-    rdd = cells.rdd.map(lambda r: MatrixEntry(r[0], r[1], r[2]))
-    return CoordinateMatrix(rdd, rows, cols).toBlockMatrix(block_size, block_size)
+                           (value if value is not None else F.lit(1.0)).cast("double").alias("value"))
+    matrix = CoordinateMatrix(callMLlibFunc("createCoordinateMatrix", cells, rows, cols))
+    return matrix.toBlockMatrix(block_size, block_size)
 
 
 def _block_top_k(item, k: int, row_block: int, col_block: int, skip_diagonal: bool):
-    """Top ``k`` positive cells of each row of one block, ties to the smaller column."""
+    """Top ``k`` positive cells of each row of one block as three arrays, ties to the smaller column."""
     import numpy as np
 
     (block_row, block_col), block = item
@@ -48,8 +52,8 @@ def _block_top_k(item, k: int, row_block: int, col_block: int, skip_diagonal: bo
     order = np.argsort(-values, axis=1, kind="stable")[:, :k]
     picked = np.take_along_axis(values, order, axis=1)
     rows, ranks = np.nonzero(picked > 0)
-    for r, c in zip(rows.tolist(), ranks.tolist()):
-        yield (block_row * row_block + r, block_col * col_block + int(order[r, c]), float(picked[r, c]))
+    columns = order[rows, ranks]
+    return (block_row * row_block + rows).tolist(), (block_col * col_block + columns).tolist(), picked[rows, ranks].tolist()
 
 
 def top_k_per_row(spark: SparkSession, matrix: BlockMatrix, k: int, skip_diagonal: bool = False) -> DataFrame:
@@ -60,7 +64,8 @@ def top_k_per_row(spark: SparkSession, matrix: BlockMatrix, k: int, skip_diagona
     candidates gives the exact answer.
     """
     rows_per_block, cols_per_block = matrix.rowsPerBlock, matrix.colsPerBlock
-    cells = matrix.blocks.flatMap(
+    cells = matrix.blocks.map(
         lambda item: _block_top_k(item, k, rows_per_block, cols_per_block, skip_diagonal)
     )
-    return spark.createDataFrame(cells, "i long, j long, value double")
+    arrays = spark.createDataFrame(cells, "i array<long>, j array<long>, value array<double>")
+    return arrays.select(F.inline(F.arrays_zip("i", "j", "value")))

@@ -9,6 +9,7 @@ version untouched; a stop at any point leaves at most an uncommitted folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,18 +108,28 @@ def star_schema_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging jobs
 
-def catalog_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the catalog once, write six staged tables, return their row counts."""
-    result = StagingResult(folder=new_work_dir(spark, "catalog_staging"), fmt="parquet")
-    stage_catalog(read_feed(spark, root, CATALOG), result)
-    return result.ledger(spark, list(CATALOG_TABLES))
+def publish_staged(spark: SparkSession, target: str, stage: Callable[[DataFrame, StagingResult], None],
+                   feed: DataFrame, tables: Sequence[str]) -> StagingResult:
+    """Stage some tables together; once all are written, they replace those published at ``target``."""
+    version, folder = versioned.new_version(target)
+    result = StagingResult(folder=folder, fmt="parquet")
+    stage(feed, result)
+    versioned.commit(spark, target, version, list(tables), "parquet", {"staged_rows": result.counts})
+    return result
 
 
-def profile_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Write the staged users and favourites tables, return their row counts."""
-    result = StagingResult(folder=new_work_dir(spark, "profile_staging"), fmt="parquet")
-    stage_profiles(read_feed(spark, root, PROFILES), result)
-    return result.ledger(spark, list(PROFILE_TABLES))
+def catalog_staging(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Parse the catalog once, replace the six staged tables at ``target``, return their row counts."""
+    target = target or new_work_dir(spark, "catalog_staging")
+    staged = publish_staged(spark, target, stage_catalog, read_feed(spark, root, CATALOG), CATALOG_TABLES)
+    return staged.ledger(spark, list(CATALOG_TABLES))
+
+
+def profile_staging(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the staged users and favourites tables at ``target``, return their row counts."""
+    target = target or new_work_dir(spark, "profile_staging")
+    staged = publish_staged(spark, target, stage_profiles, read_feed(spark, root, PROFILES), PROFILE_TABLES)
+    return staged.ledger(spark, list(PROFILE_TABLES))
 
 
 def list_page_staging(spark: SparkSession, root: str) -> DataFrame:

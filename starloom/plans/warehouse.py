@@ -66,10 +66,18 @@ def load_table(spark: SparkSession, database: str, spec: TableSpec, staged_folde
     else:
         text = spark.read.format(fmt).load(staged_folder)
         text = text.select(*[F.col(c).cast("string") for c in text.columns])
-    typed = typed_from_text(text, spec)
-    if not spec.dist_key:
-        typed = typed.sortWithinPartitions(spec.sort_key)
-    typed.write.insertInto(f"{database}.{spec.name}")
+    insert_rows(typed_from_text(text, spec), database, spec)
+
+
+def insert_rows(rows: DataFrame, database: str, spec: TableSpec) -> None:
+    """Append typed rows in the table's layout.
+
+    Rows are first brought together by bucket, so that each task writes the files of
+    a few buckets instead of one for every bucket.  A key with very many rows is
+    spread over several tasks.
+    """
+    laid_out = rows.hint("rebalance", spec.dist_key) if spec.dist_key else rows.sortWithinPartitions(spec.sort_key)
+    laid_out.write.insertInto(f"{database}.{spec.name}")
 
 
 def analyze(spark: SparkSession, database: str, spec: TableSpec) -> None:
@@ -125,7 +133,7 @@ def post_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     load_staged(spark, staged, database)
     fact = build_fact(spark.table(f"{database}.staging_anime_list"), spark.table(f"{database}.staging_favorite"))
     create_table(spark, database, ANIME_LIST, _buckets(spark))
-    fact.select(*ANIME_LIST.columns).write.insertInto(f"{database}.anime_list")
+    insert_rows(fact.select(*ANIME_LIST.columns), database, ANIME_LIST)
     analyze(spark, database, ANIME_LIST)
 
     staged_ledger = staged.ledger(spark)

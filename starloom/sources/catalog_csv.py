@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.schemas import CATALOG_COLUMNS
-from starloom.sources.files import filesystem_for, list_files
+from starloom.sources.files import filesystem_for, list_files, spread
 
 ROWS_PER_BATCH = 1000
 LONGEST_CELL = 2**31 - 1
@@ -46,9 +46,7 @@ def _read_records(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
 
 def read_catalog_csv(spark: SparkSession, root: str, prefix: str = "", suffix: str = ".csv") -> DataFrame:
     """All catalog records of the selected files, as text, with the file name."""
-    # A fixed number of partitions: paths are few bytes, but each stands for a file.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = list_files(spark, root, prefix, suffix).select("path").repartition(partitions, "path")
+    files = spread(list_files(spark, root, prefix, suffix).select("path"))
     schema = ", ".join(f"{name} string" for name in [*CATALOG_COLUMNS, "file_name"])
     records = files.mapInPandas(lambda it: _read_records(root, it), schema)
     return records.withColumn("animeID", F.col("animeID").try_cast("bigint"))

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from starloom.schemas import CATALOG_COLUMNS
+from starloom.sources import files
 from starloom.sources.catalog_csv import read_catalog_csv
 from starloom.sources.files import list_files, read_texts
 
@@ -49,3 +50,18 @@ def test_catalog_csv_dialect(spark):
     assert row["title"] == 'Name, with "quotes"\nand a line'
     assert row["title_english"] == "NA" and row["title_japanese"] is None
     assert row["ending_theme"] == "[]" and row["file_name"] == "AnimeList 1.csv"
+
+
+def test_files_are_read_in_small_chunks(spark):
+    root = tempfile.mkdtemp(prefix="starloom-chunks-")
+    texts = {f"{i % 3}/{'deep/' * (i % 4)}f{i}.txt": "x" * i for i in range(40)}
+    for key, text in texts.items():
+        _touch(root, key, text)
+    listed = list_files(spark, root)
+    assert {r["path"]: r["size"] for r in listed.collect()} == {key: len(text) for key, text in texts.items()}
+    frames = list(files._in_chunks([("a", "x" * 30), ("b", "x" * 3), ("c", None), ("d", "x")], ["path", "body"], 5, lambda r: len(r[1] or "")))
+    assert [list(frame["path"]) for frame in frames] == [["a"], ["b", "c", "d"]]
+    assert {r["path"]: r["body"] for r in read_texts(root, listed).collect()} == texts
+    assert read_texts(root, listed).rdd.glom().filter(bool).count() > 1
+    assert list_files(spark, root, "no/such/folder").count() == 0
+    assert {r["path"] for r in list_files(spark, root, "2/de").collect()} == {key for key in texts if key.startswith("2/de")}

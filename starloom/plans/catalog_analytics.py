@@ -18,6 +18,7 @@ from starloom.plans.catalog import (
     parse_catalog,
     stageable_records,
 )
+from starloom.plans.lists import staged_entries
 from starloom.schemas import CATALOG_COLUMNS
 from starloom.sources.feeds import CATALOG, read_feed
 
@@ -156,12 +157,13 @@ def changed_catalog_records(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_vs_list_score(spark: SparkSession, root: str) -> DataFrame:
     """Latest catalog score of each title against the mean score of its listers."""
-    from starloom.plans.list_analytics import title_stats_from_lists
+    from starloom.plans.list_analytics import user_title_scores
 
     latest = _latest(spark, root).where(F.col("score").isNotNull()).select(
         "animeID", F.col("score").cast("double").alias("catalog_score")
     )
-    stats = title_stats_from_lists(spark, root).where(F.col("mean_score").isNotNull())
+    scored = user_title_scores(staged_entries(spark, root)).where("best_score > 0")
+    stats = scored.groupBy("animeID").agg(F.avg("best_score").alias("mean_score"), F.count("*").alias("scored_by"))
     return latest.join(stats, "animeID").select(
         "animeID", "catalog_score", F.col("mean_score").alias("list_mean"), "scored_by",
         (F.col("mean_score") - F.col("catalog_score")).alias("gap"),

@@ -20,9 +20,12 @@ from starloom.functions.paths import (
     page_from_file_name,
     staged_file_name,
 )
+from starloom.operators.materialize import materialize_observed
 from starloom.schemas import LIST_PAGE_BODY_TYPE, MAX_PRIORITY_CHARS
 from starloom.sources.feeds import LIST_PAGES, read_feed
 
+MOST_REPEATED = 500_000  # paths with more than one capture that are sent to every task, about 100 MB
+
 ENTRY_COLUMNS = [
     "username", "animeID", "watching_status", "score", "watched_episodes",
     "is_rewatching", "watch_start_date", "watch_end_date", "days", "priority",
@@ -73,6 +76,28 @@ def latest_pages(files: DataFrame) -> DataFrame:
     return latest_capture(parse_page_files(files))
 
 
+def superseded_pages(files: DataFrame) -> DataFrame:
+    """``(path, place)`` of every path stored more than once: where its latest capture is stored."""
+    latest = files.groupBy("path").agg(F.count("*").alias("copies"), F.max(F.struct("fetched_at", "place")).alias("latest"))
+    return latest.where("copies > 1").select("path", F.col("latest.place").alias("latest_place"))
+
+
+def current_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed latest capture of every path, read without moving page bodies.
+
+    Few pages are stored more than once.  Paths and times alone tell which, and the
+    other rows of those paths are left out where the pages are read.  If there are too many
+    to send to every task, the latest captures are chosen by a shuffle of the parsed pages.
+    """
+    files = read_feed(spark, root, LIST_PAGES)
+    placed = files.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+    repeated, seen = materialize_observed(superseded_pages(placed), "repeated_pages", paths=F.count("*"))
+    if seen["paths"] > MOST_REPEATED:
+        return latest_pages(files)
+    kept = placed.join(F.broadcast(repeated), "path", "left").where("latest_place IS NULL OR latest_place = place")
+    return parse_page_files(kept)
+
+
 def classify_pages(latest: DataFrame) -> DataFrame:
     """Add owner columns and a file-level rejection reason to parsed pages."""
     parsed = latest.select("path", "fetched_at", "anime", *file_owner_columns(F.col("path")))
@@ -145,7 +170,8 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
 
 
 def staged_entries(spark: SparkSession, root: str) -> DataFrame:
-    return stage_entries(read_feed(spark, root, LIST_PAGES))
+    """Staged list entries of all captured pages."""
+    return entries_of(classify_pages(current_pages(spark, root)))
 
 
 # ---------------------------------------------------------------- jobs over a feed root

@@ -85,3 +85,13 @@ def test_plan_is_distributed(spark, small, name):
             gathers_partials = re.search(r"Aggregate\(keys=\[\], functions=\[partial_", child)
             gathers_partition_counts = "keys=[_part" in child
             assert gathers_partials or gathers_partition_counts, f"{name} moves rows into one task:\n{child}"
+
+
+def test_page_bodies_are_not_shuffled(spark, small):
+    lines = _plan_lines(spark, list_analytics.title_stats_from_lists(spark, small))
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "animelist_json" in line)
+    above = [i for i in range(scan) if depth[i] < min(depth[i + 1 : scan + 1])]
+    exchanges = [i for i in above if "Exchange" in lines[i]]
+    # The first shuffle comes after the entries were counted by user and title.
+    assert "partial_max" in lines[exchanges[-1] + 1]

@@ -12,7 +12,8 @@ a window of the group's first document, and then with one of the next document i
 its centre is in no passage found so far.  This settles groups of copies with
 pairs that grow with the text.  Early documents may hold only a part of a passage
 that later ones share, so the windows still left are compared all with all; these
-pairs grow with the square of what is left of a group.  Where enough hash functions give two documents such a pair,
+pairs grow with the square of what is left of a group.  A pair counts only if the
+intervals of both windows around their centres overlap by a passage.  Where enough hash functions give two documents such a pair,
 the match is followed from the shared shingle in both directions, always at the
 place in the other text that continues it, so phrases that occur again elsewhere
 do not end it.
@@ -44,13 +45,17 @@ ENOUGH = 2  # hash functions that must agree
 ROUNDS = 2  # partners of a window before all windows left in its group are compared
 PERCENT = 80  # similarity of two passages
 GAP = 2 * WIDTH  # shingles between matches of one passage: two edited words
+ROOM = (SHORTEST - WIDTH + 1) * PERCENT // 100  # shingles that the windows of a passage share, edits allowed for
+SPAN = ["place", "before", "after"]
 LOWEST_BITS = np.uint64((1 << 20) - 1)
 PLACE_BITS = 40  # of the place of a window's centre, packed with the hash function into one number
 PLACES = (1 << PLACE_BITS) - 1
 BROADCAST_IDS = 4_000_000  # ids up to this number, 32 MB, are sent to every executor
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
-WINDOW = StructType([StructField("key", LongType()), StructField("place", LongType())])
+WINDOW = StructType(
+    [StructField("key", LongType()), StructField("place", LongType()), StructField("before", IntegerType()), StructField("after", IntegerType())]
+)
 PASSAGE = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 
 
@@ -79,8 +84,10 @@ def text_windows(text: bytes | None) -> list[np.ndarray]:
     found = []
     for function in range(HASHES):
         numbers = mix(shingles + np.uint64(function + 1) * np.uint64(0x9E3779B97F4A7C15))
-        centres = np.array([centre for _, centre, _ in compact_windows(numbers, SHORTEST - WIDTH + 1)], dtype=np.int64)
-        found.append((numbers[centres].view(np.int64), (function << PLACE_BITS) | centres))
+        windows = np.array(compact_windows(numbers, SHORTEST - WIDTH + 1), dtype=np.int64).reshape(-1, 3)
+        first, centres, last = windows.T
+        sides = (centres - first).astype(np.int32), (last - centres).astype(np.int32)
+        found.append((numbers[centres].view(np.int64), (function << PLACE_BITS) | centres, *sides))
     return [np.concatenate(columns) for columns in zip(*found)]
 
 
@@ -90,7 +97,7 @@ def window_column(text: Column) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         rows = [text_windows(text.as_py()) for text in texts]
         edges = pa.array(np.cumsum([0, *[len(row[0]) for row in rows]]), pa.int32())
-        empty = [np.empty(0, np.int64)] * len(WINDOW)
+        empty = [np.empty(0, kind) for kind in (np.int64, np.int64, np.int32, np.int32)]
         columns = [np.concatenate(column) for column in zip(empty, *rows)]
         return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(list(map(pa.array, columns)), names=WINDOW.names))
 
@@ -163,9 +170,14 @@ def verified_passages(text: Column, other: Column, windows: Column) -> Column:
 
 
 def passages_of_matches(matches: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(id, other_id, start, end)`` around matches ``(id, place, other_id, other_place)``."""
+    """``(id, other_id, start, end)`` around pairs of windows with the same min-hash.
+
+    A passage that both documents repeat lies in both windows, around their centres.
+    Pairs whose windows have no room for one in common are left before anything is shuffled.
+    """
+    room = F.least("before", "other_before") + F.least("after", "other_after")
     pairs = materialize(
-        matches.groupBy("id", "other_id")
+        matches.where(room >= ROOM).groupBy("id", "other_id")
         .agg(F.collect_list(F.struct("place", "other_place")).alias("windows"))
         .where(F.size(F.array_distinct(F.transform("windows", lambda w: F.shiftright(w["place"], PLACE_BITS)))) >= ENOUGH),
         "passage_pairs",
@@ -197,16 +209,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     for _ in range(ROUNDS):
         untried = F.col("partner").isNull() | (F.col("id") > F.col("partner"))
         groups = windows.groupBy("key").agg(
-            F.min(F.when(untried, F.struct("id", "place"))).alias("head"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+            F.min(F.when(untried, F.struct("id", *SPAN))).alias("head"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
         )
         shared = groups.where("first_id < last_id").select(
-            "key", F.col("head.id").alias("other_id"), F.col("head.place").alias("other_place")
+            "key", F.col("head.id").alias("other_id"), *[F.col(f"head.{name}").alias(f"other_{name}") for name in SPAN]
         )
         grouped = materialize(windows.drop("partner").join(shared, "key"), "shared_windows")
         found.append(passages_of_matches(grouped.where("id > other_id"), texts))
-        windows = unsettled(grouped, found[-1]).select("key", "id", "place", F.col("other_id").alias("partner"))
+        windows = unsettled(grouped, found[-1]).select("key", "id", *SPAN, F.col("other_id").alias("partner"))
     left = materialize(windows.drop("partner"), "windows_left")
-    others = left.select("key", F.col("id").alias("other_id"), F.col("place").alias("other_place"))
+    others = left.select("key", F.col("id").alias("other_id"), *[F.col(name).alias(f"other_{name}") for name in SPAN])
     found.append(passages_of_matches(left.join(others, "key").where("id > other_id"), texts))
     passages = reduce(DataFrame.union, found)
     return passages.select(F.col("id").alias("doc_id"), "other_id", "start", "end").distinct()
@@ -226,9 +238,10 @@ def cut_words(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents without the passages that a document with a smaller id keeps.
 
-    A document of which no word is left is removed.
+    A document of which no word is left is removed.  Columns other than the text and
+    its length stay as they are, whatever their names.
     """
-    ranges = repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
+    ranges = repeated_passages(docs).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = [
@@ -237,9 +250,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ]
         return pa.array([row if row is None else row.decode("utf-8", "replace") for row in rows], pa.string())
 
-    joined = docs.join(ranges.withColumnRenamed("doc_id", "_id"), F.coalesce("doc_id", F.lit(-1)) == F.col("_id"), "left")
-    shortened = F.arrow_udf(cut, StringType())(F.col("text").cast("binary"), F.col("_ranges"))
-    edited = joined.withColumn("text", F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(shortened))
-    left = edited.where(F.col("_ranges").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    counted = left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
-    return counted.select(docs.columns)
+    own = docs.select(F.struct("*").alias("document"), F.coalesce("doc_id", F.lit(-1)).alias("id"), "text")
+    joined = own.join(ranges, "id", "left")
+    shortened = F.arrow_udf(cut, StringType())(F.col("text").cast("binary"), F.col("ranges"))
+    edited = joined.withColumn("text", F.when(F.col("ranges").isNull(), F.col("text")).otherwise(shortened))
+    left = edited.where(F.col("ranges").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[new.get(name, F.col(f"document.`{name}`")).alias(name) for name in docs.columns])

@@ -18,22 +18,26 @@ Null text counts as empty; an empty document is its final token alone.
 
 from __future__ import annotations
 
+import re
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from starloom.llm.token_transducer import SPLIT, normalized
 from starloom.operators.materialize import materialize
 
 PATTERN_DOCS = 3
-ITERATIONS = 400
+ITERATIONS = 40
+TEXTS_AT_ONCE = 200
 REMEMBERED_WORDS = 400_000
 PIECE = StructType(
     [StructField("piece", IntegerType()), *[StructField(n, LongType()) for n in ("start", "length", "ids_crc32")]]
@@ -42,24 +46,31 @@ PLACE = StructType([StructField("sequence_id", LongType()), StructField("offset"
 
 
 class WordTokenizer:
-    """A tokenizer whose pre-tokenizer drops white space, so that words can be encoded one by one."""
+    """A tokenizer that encodes every word by itself, so that the ids of recurring words are remembered."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        specials = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.specials = re.compile(f"({'|'.join(specials) or '(?!)'})")
+        self.split = regex.compile(SPLIT).findall
         self.words: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.words)
-        if new:
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words.clear()
-                new = set(words)
-            for word in new:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                self.words[word] = np.array(ids, dtype="<u4").tobytes()
-        return b"".join(map(self.words.__getitem__, words))
+    def parts(self, text: str) -> list[str]:
+        """The words of a text as the tokenizer splits it, and special strings as they are."""
+        if "<" not in text:
+            return self.split(normalized(text))
+        pieces = self.specials.split(text)
+        return [part for at, piece in enumerate(pieces) for part in ([piece] if at % 2 else self.split(normalized(piece)))]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of some texts as little-endian unsigned 32-bit integers."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        split = [self.parts(text) for text in texts]
+        new = list(set().union(*split).difference(self.words))
+        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            self.words[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+        return [b"".join(map(self.words.__getitem__, parts)) for parts in split]
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +95,10 @@ def token_pieces(spark: SparkSession, text: Column, tokenizer_path: str, final_i
     name, final = tokenizer_path.rsplit("/", 1)[-1], np.array([final_id], dtype="<u4").tobytes()
 
     def cut_texts(texts: pa.Array) -> pa.Array:
-        encode = _loaded(name).encode
-        pieces = [cut_pieces(encode(text.as_py() or "") + final, capacity) for text in texts]
+        encode, pieces = _loaded(name).encode, []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [text or "" for text in texts[start : start + TEXTS_AT_ONCE].to_pylist()]
+            pieces += [cut_pieces(ids + final, capacity) for ids in encode(some)]
         flat = list(zip(*(piece for row in pieces for piece in row))) or [[]] * len(PIECE)
         types = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
         values = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(flat, types)], names=PIECE.names)

@@ -149,7 +149,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_ordinary(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    featured = with_features(docs)
+    """The documents that pass, with their own columns, whatever the names of these."""
+    featured = with_features(docs.select(F.struct("*").alias("document"), "doc_id", "text", "lang", "source"))
     groups = materialize(fit(materialize(featured.select("doc_id", *GROUP, *FEATURES, "_counts"), "text_counts")), "outlier_groups")
-    return with_verdict(featured, groups).where("kept").select(docs.columns)
+    return with_verdict(featured, groups).where("kept").select("document.*")

@@ -1,19 +1,19 @@
 """Exact Jaccard join of documents by their word shingles, with signature trees.
 
-**Candidates.**  Two sets whose similarity reaches the threshold differ in at most ``d``
-shingles, a number that follows from their size.  Each set is split by hash into
-more than ``d`` parts, so at least one part is the same in both.  A hash of each
-part's content is its key.  Sets that share a key, directly or through others, form a
-cluster, and no pair with enough similarity lies across clusters.  Parts with
-few shingles would bring unrelated sets together; some spare parts make it safe
-to leave out that many of them.  Clusters that are still large are split by dealing the shingles anew.
-
-**Trees.**  Each cluster's sets are the leaves of a binary tree, ordered by size.
+**Candidates.**  Each set has a number of keys, and each key is a hash of several
+min-hashes of the set.  Two sets share one min-hash with a chance equal to their
+similarity.  There are enough keys that a pair at the threshold misses all of them
+once in :data:`MISSES` times, and more similar ones less often still, while sets that share only a
+line or a passage hardly ever have a key in common.  Sets that share a key, directly
+or through others, form a cluster.
+
+**Trees.**  Each cluster's sets are the leaves of a binary tree, ordered by size and
+then by a min-hash, so that alike sets are neighbours.
 A node holds the OR of its sets' bitmaps, where each shingle sets one bit, and
 their range of sizes.  Two nodes are compared by the largest overlap that any
 two of their sets could have; if that is too small, or if all their sets are
-already connected, the pair is left.  Pairs of leaves are compared by their
-shingles.
+already connected, the pair is left.  Where two nodes hold few sets, the overlaps of
+all their pairs are one matrix product.
 
 Equal sets are one leaf.  Large clusters are dealt into blocks of about
 :data:`BLOCK` sets: each block is joined by itself, then representatives of what is connected in
@@ -25,8 +25,9 @@ count as id -1; rows that share an id are one document, with the links of all it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,11 @@ from starloom.operators.components import components
 from starloom.operators.materialize import materialize
 
 BLOCK = 512
-LIGHT = 3  # parts with fewer shingles are left out where spare parts allow it
-CLASS_RATIO = 1.5  # sizes from one class to the next
+LEAF = 64  # sets whose overlaps are computed together
+MISSES = 1e9
+HASHES_AT_ONCE = 1 << 17  # they stay in the processor's cache
 LARGEST_BITMAP = 1 << 16
+COLUMNS = 1 << 14  # shingles of one matrix product
 LINKS = "a long, b long"
 
 
@@ -51,41 +54,38 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     return np.unique(WORDS.shingles(text, width))
 
 
-def size_classes(size: int, percent: int) -> list[int]:
-    """Upper ends of the size classes in which a set meets its possible partners.
+@lru_cache
+def bands(percent: int) -> tuple[int, int]:
+    """How many keys a set has, and how many min-hashes make a key.
 
-    A set belongs to the class of its own size and to the next one if that
-    starts within reach of the threshold.
+    At the threshold, about a third of the keys are shared, which keeps them few and
+    dissimilar sets apart.
     """
-    low, high = 1, 2
-    while high <= size:
-        low, high = high, max(high + 1, int(high * CLASS_RATIO))
-    after = max(high + 1, int(high * CLASS_RATIO))
-    return [high - 1] + ([after - 1] if high * percent <= 100 * size else [])
+    similarity = min(percent, 99) / 100
+    rows = max(1, round(math.log(0.35) / math.log(similarity)))
+    return math.ceil(-math.log(MISSES) / math.log1p(-(similarity**rows))), rows
 
 
-def part_keys(shingles: np.ndarray, percent: int, split: int = 0) -> np.ndarray:
-    """Keys of which two different sets share at least one if their similarity reaches ``percent``.
+@lru_cache
+def multipliers(count: int) -> np.ndarray:
+    """Odd factors, each of which puts mixed hashes into another order."""
+    return (mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
-    That holds for every ``split``, each of which deals the shingles into parts anew.
-    """
-    dealt = mix(shingles + np.uint64(split))
-    keys = []
-    for largest in size_classes(len(shingles), percent) if len(shingles) else ():
-        differences = 2 * largest * (100 - percent) // (100 + percent)
-        if not differences:
-            continue  # only equal sets are similar enough
-        spare = (differences + 5) // 10
-        parts = differences + 1 + spare
-        part = (dealt % np.uint64(parts)).astype(np.int64)
-        counts = np.bincount(part, minlength=parts)
-        order = np.argsort(part, kind="stable")
-        edges = np.concatenate([[0], np.cumsum(counts)])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles[order] + np.uint64(largest)), dtype=np.uint64)])
-        content = mix(sums[edges[1:]] - sums[edges[:-1]] + np.arange(parts, dtype=np.uint64))
-        heavy = counts >= LIGHT
-        keys.append(content[heavy] if parts - heavy.sum() <= spare else content)
-    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+
+def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two sets share at least one if their similarity reaches ``percent``."""
+    if not len(shingles):
+        return np.empty(0, np.int64)
+    count, rows = bands(percent)
+    factors, mixed = multipliers(count * rows)[:, None], (mix(shingles) >> np.uint64(32)).astype(np.uint32)
+    least = np.full(count * rows, np.iinfo(np.uint32).max, np.uint32)
+    step = max(1, HASHES_AT_ONCE // len(factors))
+    for at in range(0, len(mixed), step):
+        least = np.minimum(least, (factors * mixed[None, at : at + step]).min(axis=1))
+    keys = np.arange(count, dtype=np.uint64)
+    for column in least.reshape(count, rows).T:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    return keys.view(np.int64)
 
 
 SET = StructType(
@@ -94,7 +94,7 @@ SET = StructType(
 
 
 def described_sets(text: Column, width: int, percent: int) -> Column:
-    """Size, content hash and part keys of the shingle sets of a text column."""
+    """Size, content hash and keys of the shingle sets of a text column."""
 
     def describe(texts: pa.Array) -> pa.Array:
         sizes, contents, keys = [], [], []
@@ -102,7 +102,7 @@ def described_sets(text: Column, width: int, percent: int) -> Column:
             shingles = shingle_set(text.as_py(), width)
             sizes.append(len(shingles))
             contents.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()))
-            keys.append(part_keys(shingles, percent))
+            keys.append(band_keys(shingles, percent))
         edges = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
         values = pa.array(np.concatenate([np.empty(0, np.int64), *keys]))
         return pa.StructArray.from_arrays(
@@ -112,17 +112,6 @@ def described_sets(text: Column, width: int, percent: int) -> Column:
     return F.arrow_udf(describe, SET)(text.cast("binary"))
 
 
-def key_column(text: Column, width: int, percent: int, split: int) -> Column:
-    """The part keys of a text column under one split."""
-
-    def find(texts: pa.Array) -> pa.Array:
-        rows = [part_keys(shingle_set(text.as_py(), width), percent, split) for text in texts]
-        values = np.concatenate([np.empty(0, np.int64), *rows])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(values))
-
-    return F.arrow_udf(find, ArrayType(LongType()))(text)
-
-
 class SignatureTree:
     """The sets of one block or of two, as a tree over their order by size."""
 
@@ -157,14 +146,33 @@ class SignatureTree:
         shared = int(np.bitwise_count(a & b).sum(dtype=np.int64)) + min(a_hidden, b_hidden)
         return (100 + self.percent) * shared >= self.percent * (a_low + b_low)
 
-    def connect(self, left: int, right: int) -> None:
-        """Compare two sets by their shingles and note a link."""
-        a, b = self.sets[left], self.sets[right]
-        at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-        shared = int(np.count_nonzero(b[at] == a))
-        if 100 * shared >= self.percent * (len(a) + len(b) - shared):
-            self.links.append((left, right))
-            self.labels[self.labels == self.labels[right]] = self.labels[left]
+    def rows(self, node: tuple[int, int], columns: np.ndarray) -> np.ndarray:
+        """The sets under a node as rows of zeros and ones over some shingles."""
+        sets = self.sets[node[0] : node[1]]
+        found = np.concatenate(sets)
+        at = np.minimum(np.searchsorted(columns, found), len(columns) - 1)
+        hit = columns[at] == found
+        matrix = np.zeros((len(sets), len(columns)), np.float32)
+        matrix[np.repeat(np.arange(len(sets)), self.sizes[node[0] : node[1]])[hit], at[hit]] = 1
+        return matrix
+
+    def connect(self, left: tuple[int, int], right: tuple[int, int]) -> None:
+        """Compare all sets under two nodes and note enough links to connect those that are similar."""
+        a, b = (np.unique(np.concatenate(self.sets[first:last])) for first, last in (left, right))
+        columns = np.intersect1d(a, b, assume_unique=True)
+        shared = np.zeros((left[1] - left[0], right[1] - right[0]))
+        for at in range(0, len(columns), COLUMNS):
+            part = columns[at : at + COLUMNS]
+            shared += self.rows(left, part) @ self.rows(right, part).T
+        united = self.sizes[left[0] : left[1], None] + self.sizes[None, right[0] : right[1]] - shared
+        similar = 100 * shared >= self.percent * united
+        for row in np.flatnonzero(similar.any(axis=1)):
+            one, others = left[0] + int(row), right[0] + np.flatnonzero(similar[row])
+            labels, firsts = np.unique(self.labels[others], return_index=True)
+            new = labels != self.labels[one]
+            if new.any():
+                self.links += [(one, int(other)) for other in others[firsts[new]]]
+                self.labels[np.isin(self.labels, labels[new])] = self.labels[one]
 
     def join(self, left: tuple[int, int], right: tuple[int, int]) -> None:
         """Link the sets under two nodes until all that are similar enough are connected."""
@@ -172,19 +180,18 @@ class SignatureTree:
         while todo:
             left, right = todo.pop()
             own = left == right
-            if own and left[1] - left[0] < 2:
-                continue
             label = self.labels[left[0]]
             if (self.labels[left[0] : left[1]] == label).all() and (self.labels[right[0] : right[1]] == label).all():
                 continue
             if not own and not self.may_link(left, right):
                 continue
-            halves = [[(x, (x + y) // 2), ((x + y) // 2, y)] if y - x > 1 else [(x, y)] for x, y in (left, right)]
+            if max(left[1] - left[0], right[1] - right[0]) <= LEAF:
+                self.connect(left, right)
+                continue
+            halves = [[(x, (x + y) // 2), ((x + y) // 2, y)] if y - x > LEAF else [(x, y)] for x, y in (left, right)]
             if own:
                 first, second = halves[0]
                 todo += [(first, second), (second, second), (first, first)]
-            elif len(halves[0]) == len(halves[1]) == 1:
-                self.connect(left[0], right[0])
             else:
                 todo += [(x, y) for x in halves[0] for y in halves[1]]
 
@@ -195,7 +202,9 @@ def link_cell(ids: list[int], sides: list[int], labels: list[int], texts: list[b
     Documents with equal ``labels`` are known to be connected.
     """
     sets = [shingle_set(text, width) for text in texts]
-    order = sorted(range(len(ids)), key=lambda i: (sides[i], len(sets[i]), ids[i]))
+    # Sets of one size range could be similar; among them, alike sets tend to have the same least hash.
+    step = math.log(100 / min(percent, 99))
+    order = sorted(range(len(ids)), key=lambda i: (sides[i], int(math.log(len(sets[i])) / step), sets[i][0], ids[i]))
     tree = SignatureTree([sets[i] for i in order], percent)
     tree.labels = np.unique([labels[i] for i in order], return_inverse=True)[1]
     border = sum(side == 0 for side in sides)
@@ -239,27 +248,6 @@ def clusters_of(keyed: DataFrame) -> DataFrame:
     return components(links.where("a <> b").distinct()).withColumnRenamed("component", "cluster")
 
 
-def split_large_clusters(clusters: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Split clusters of more than :data:`BLOCK` sets with keys from other splits.
-
-    Short texts that share a common line may share a key by chance, but rarely
-    one under every split, while similar sets always do.  The splits go on as long as
-    each takes a tenth of the sets out of large clusters.
-    """
-    finished, split, before = [], 0, None
-    while True:
-        sized = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
-        large = materialize(sized.where(F.col("n") > BLOCK).select("node", "cluster"), "clusters")
-        size = large.count()
-        if not size or (before is not None and 10 * size > 9 * before):
-            return reduce(DataFrame.union, finished, clusters.select("node", "cluster"))
-        finished.append(sized.where(F.col("n") <= BLOCK).select("node", "cluster"))
-        before, split = size, split + 1
-        keys = F.explode(key_column(F.col("text"), width, percent, split))
-        keyed = large.join(texts, "node").select("node", "cluster", keys.alias("key"))
-        clusters = clusters_of(materialize(keyed.select("node", F.xxhash64("cluster", "key").alias("key")), "part_keys"))
-
-
 def similarity_components(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -284,7 +272,6 @@ def similarity_components(docs: DataFrame, width: int = 3, percent: int = 90) ->
         .dropDuplicates(["node", "text_hash"]),
         "cluster_texts",
     )
-    cluster = split_large_clusters(cluster, texts, width, percent)
     sized = cluster.join(cluster.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
     blocks = F.ceil(F.col("n") / BLOCK)
     members = materialize(
@@ -310,11 +297,11 @@ def similarity_components(docs: DataFrame, width: int = 3, percent: int = 90) ->
 def keep_one_of_each(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """The documents without those that a document with a smaller id stands for.
 
-    Rows that share an id are one document and stay or go together.
+    Rows that share an id are one document and stay or go together.  Other columns stay as they are, whatever their names.
     """
     found = similarity_components(docs, width, percent)
-    gone = found.where("component_id < coalesce(doc_id, -1)").select(F.coalesce("doc_id", F.lit(-1)).alias("_id")).distinct()
-    return docs.join(gone, F.coalesce("doc_id", F.lit(-1)) == F.col("_id"), "left_anti")
+    gone = found.where("component_id < coalesce(doc_id, -1)").select(F.coalesce("doc_id", F.lit(-1)).alias("id")).distinct()
+    return docs.join(gone, F.coalesce(docs["doc_id"], F.lit(-1)) == gone["id"], "left_anti")
 
 
 def _links_between_blocks(large: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -326,8 +313,9 @@ def _links_between_blocks(large: DataFrame, links: DataFrame, texts: DataFrame,
 
     # One set of each connected part stands for it.
     heads = labelled(links).groupBy("cluster", F.col("label").alias("node")).agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("node"), F.ceil(F.count("*").over(Window.partitionBy("cluster")) / BLOCK))
-    tops = heads.withColumn("first", share).select(
+    sizes = heads.groupBy("cluster").agg(F.count("*").alias("heads"))
+    share = F.pmod(F.xxhash64("node"), F.ceil(F.col("heads") / BLOCK))
+    tops = heads.join(sizes, "cluster").withColumn("first", share).select(
         "cluster", "first", F.col("first").alias("second"), F.lit(0).alias("side"), F.col("node").alias("label"), "node"
     )
     upper = materialize(linked(tops, texts, width, percent), "links")

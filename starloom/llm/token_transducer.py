@@ -47,6 +47,14 @@ EDGES = re.compile(f"([^{SPACE}]*)[{SPACE}](?:(.*)[{SPACE}])?([^{SPACE}]*)", re.
 MAP_DDL = "head string, tokens long, tail string"
 
 
+def normalized(text: str) -> str:
+    """A text as these tokenizers read it, but for white space."""
+    if not text.isascii():
+        # Characters are lower-cased one by one, without the special form of a final sigma.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+    return text.lower()
+
+
 class ChunkMap(NamedTuple):
     """What a chunk does to the state before it.
 
@@ -203,13 +211,7 @@ class TokenTransducer:
             self.initial.clear()
             self.neighbours.clear()
         parts = self.specials.split(text) if "<" in text else [text]
-        total = len(parts) - 1
-        for part in parts:
-            if not part.isascii():
-                # Characters are lower-cased one by one, without the special form of a final sigma.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            total += self.run(part.lower())
-        return total
+        return len(parts) - 1 + sum(self.run(normalized(part)) for part in parts)
 
     def chunk_map(self, chunk: str) -> ChunkMap:
         found = EDGES.fullmatch(chunk)

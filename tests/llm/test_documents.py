@@ -48,6 +48,7 @@ def word_set(text, width=3):
 @pytest.mark.parametrize("block", [512, 8])
 def test_similar_documents_match_all_pairs(spark, near_copies, block, monkeypatch):
     monkeypatch.setattr(signature_tree, "BLOCK", block)
+    monkeypatch.setattr(signature_tree, "LEAF", max(1, block // 8))
     sets = [word_set(text) for text in near_copies]
     label = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
@@ -61,17 +62,25 @@ def test_similar_documents_match_all_pairs(spark, near_copies, block, monkeypatc
     }
 
 
-def test_equal_part_keys_for_all_similar_sets():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_keys_and_others_do_not(percent):
     rng = np.random.default_rng(5)
-    for size in [10, 19, 20, 37, 100, 333]:
-        for _ in range(40):
+
+    def keys(shingles):
+        return signature_tree.band_keys(np.sort(shingles), percent)
+
+    for size in [10, 19, 20, 37, 100, 333, 5000]:
+        for _ in range(100):
             own = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
-            gone = rng.integers(0, size // 10 + 1)
+            gone = size * (100 - percent) // 100
             other = own[rng.permutation(len(own))[: len(own) - gone]]
-            if 100 * len(other) >= 90 * len(own) and gone:
-                for split in (0, 1, 2):
-                    keys = [signature_tree.part_keys(np.sort(s), 90, split) for s in (own, other)]
-                    assert np.intersect1d(*keys).size
+            assert np.intersect1d(keys(own), keys(other)).size
+    strangers = 0
+    for _ in range(300):
+        own, other = rng.integers(0, 2**63, (2, 300), dtype=np.uint64)
+        other[:60] = own[:60]  # a shared passage
+        strangers += np.intersect1d(keys(own), keys(other)).size > 0
+    assert strangers < 10
 
 
 def test_repeated_passage_is_found_and_cut_once(spark):
@@ -134,6 +143,7 @@ def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(3)
     texts = [prose(rng, rng.randrange(1, 60)) for _ in range(50)] + ODD_TEXTS
+    texts += ["a\x1cd\x85e\xa0f ΑΣ İ don't 's''ll x12", "<|endoftext|>a <|ENDOFTEXT|> <|startoftext|>'s"]
     rows = pattern_packing.pack_documents(documents(spark, texts), path, capacity=64).collect()
     tokenizer, pieces, places = Tokenizer.from_file(path), {}, {}
     for row in rows:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.operators.materialize import materialize
 from starloom.plans.lists import ENTRY_COLUMNS, classify_pages, latest_capture, page_entries, parse_page_files, staged_entry_columns
 from starloom.schemas import LIST_ENTRY_TYPE
+from starloom.session import new_work_dir
 from starloom.sources.feeds import LIST_PAGES, read_feed
 
 DROPPED = 4
@@ -60,10 +61,16 @@ def with_features(entries: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame) -> PipelineModel:
-    """A forest from labelled feature rows."""
+    """A forest from labelled feature rows.
+
+    It is stored and read back: a forest fresh from training holds on to its training
+    rows and their session, which cannot be sent to the tasks that apply it.
+    """
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, labelCol="number", featuresCol="features")
     columns = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features")
-    return Pipeline(stages=[columns, forest]).fit(rows.withColumn("number", F.col("label").cast("double")))
+    folder = new_work_dir(rows.sparkSession, "dropping_model")
+    Pipeline(stages=[columns, forest]).fit(rows.withColumn("number", F.col("label").cast("double"))).save(folder)
+    return PipelineModel.load(folder)
 
 
 def dropped_entry_classifier(spark: SparkSession, root: str) -> DataFrame:

@@ -7,16 +7,23 @@ passages of one compact window.  The windows are the nodes of the Cartesian
 tree over the numbers, cut off where a window is shorter than the shortest passage, so there are
 about two windows for each passage length of text.
 
-Windows with the same min-hash meet in one group.  Each of them is paired with
-a window of the group's first document, and then with one of the next document if
-its centre is in no passage found so far.  This settles groups of copies with
-pairs that grow with the text.  Early documents may hold only a part of a passage
-that later ones share, so the windows still left are compared all with all; these
-pairs grow with the square of what is left of a group.  A pair counts only if the
-intervals of both windows around their centres overlap by a passage.  Where enough hash functions give two documents such a pair,
-the match is followed from the shared shingle in both directions, always at the
-place in the other text that continues it, so phrases that occur again elsewhere
-do not end it.
+Most min-hashes occur in one document only, so the bare numbers are counted
+first and only windows with a shared one go on.  Short phrases recur by chance.
+Two similar passages differ in about one word of fifty, so next to the shared
+shingle the words on one side are equal too.  Windows therefore meet in groups
+with the same min-hash and the same ten words before it, or after it.
+
+Each window is paired with a window of its group's first document, and then with
+one of the next document if its centre is in no passage found so far.  This
+settles groups of copies with pairs that grow with the text.  Early documents may
+hold only a part of a passage that later ones share, so the windows still left are
+compared all with all; these pairs grow with the square of what is left of a group.
+
+Two windows that meet stand for all passages within both of them.  Two documents
+are compared where the same passage lies in such pairs of enough hash functions.
+There the match is followed from the shared shingle in both directions, always at
+the place in the other text that continues it, so phrases that occur again
+elsewhere do not end it.
 
 The result has one row for each repeated passage of a document and a document
 with a smaller id that holds it too.  The first document with a passage keeps
@@ -33,20 +40,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from starloom.llm.shingles import WORDS, mix
+from starloom.llm.shingles import STEP, WORDS, mix
 from starloom.operators.materialize import materialize
 
 WIDTH = 5  # words in a shingle
 SHORTEST = 50  # words in a passage
 HASHES = 4
+SALTS = np.arange(1, HASHES + 1, dtype=np.uint64) * STEP
 ENOUGH = 2  # hash functions that must agree
 ROUNDS = 2  # partners of a window before all windows left in its group are compared
 PERCENT = 80  # similarity of two passages
 GAP = 2 * WIDTH  # shingles between matches of one passage: two edited words
 ROOM = (SHORTEST - WIDTH + 1) * PERCENT // 100  # shingles that the windows of a passage share, edits allowed for
 SPAN = ["place", "before", "after"]
+SIDES = ["words_before", "words_after"]
 LOWEST_BITS = np.uint64((1 << 20) - 1)
 PLACE_BITS = 40  # of the place of a window's centre, packed with the hash function into one number
 PLACES = (1 << PLACE_BITS) - 1
@@ -54,7 +63,8 @@ BROADCAST_IDS = 4_000_000  # ids up to this number, 32 MB, are sent to every exe
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 WINDOW = StructType(
-    [StructField("key", LongType()), StructField("place", LongType()), StructField("before", IntegerType()), StructField("after", IntegerType())]
+    [StructField("key", LongType()), StructField("place", LongType())]
+    + [StructField(name, IntegerType()) for name in ("before", "after", *SIDES)]
 )
 PASSAGE = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 
@@ -78,16 +88,30 @@ def compact_windows(numbers: np.ndarray, shortest: int) -> list[tuple[int, int,
     return windows
 
 
+def neighbouring_words(shingles: np.ndarray) -> list[np.ndarray]:
+    """For each shingle, a number for the two shingles' worth of words before it and one for those after it.
+
+    It is 0 where the text has fewer words on that side.
+    """
+    before, after = np.zeros((2, len(shingles)), np.int32)
+    if len(shingles) > 2 * WIDTH:
+        runs = mix(shingles[: -WIDTH] * STEP + shingles[WIDTH:]).astype(np.uint32).view(np.int32)
+        before[2 * WIDTH :] = runs[:-WIDTH]
+        after[: -2 * WIDTH] = runs[WIDTH:]
+    return [before, after]
+
+
 def text_windows(text: bytes | None) -> list[np.ndarray]:
     """The columns of :data:`WINDOW` for one text."""
     shingles = WORDS.shingles(text, WIDTH)
+    sides = neighbouring_words(shingles)
     found = []
-    for function in range(HASHES):
-        numbers = mix(shingles + np.uint64(function + 1) * np.uint64(0x9E3779B97F4A7C15))
+    for function, salt in enumerate(SALTS):
+        numbers = mix(shingles + salt)
         windows = np.array(compact_windows(numbers, SHORTEST - WIDTH + 1), dtype=np.int64).reshape(-1, 3)
         first, centres, last = windows.T
-        sides = (centres - first).astype(np.int32), (last - centres).astype(np.int32)
-        found.append((numbers[centres].view(np.int64), (function << PLACE_BITS) | centres, *sides))
+        reaches = (centres - first).astype(np.int32), (last - centres).astype(np.int32)
+        found.append((numbers[centres].view(np.int64), (function << PLACE_BITS) | centres, *reaches, *(side[centres] for side in sides)))
     return [np.concatenate(columns) for columns in zip(*found)]
 
 
@@ -97,7 +121,7 @@ def window_column(text: Column) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         rows = [text_windows(text.as_py()) for text in texts]
         edges = pa.array(np.cumsum([0, *[len(row[0]) for row in rows]]), pa.int32())
-        empty = [np.empty(0, kind) for kind in (np.int64, np.int64, np.int32, np.int32)]
+        empty = [np.empty(0, kind) for kind in (np.int64, np.int64, *[np.int32] * 4)]
         columns = [np.concatenate(column) for column in zip(empty, *rows)]
         return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(list(map(pa.array, columns)), names=WINDOW.names))
 
@@ -169,17 +193,50 @@ def verified_passages(text: Column, other: Column, windows: Column) -> Column:
     return F.arrow_udf(verify, ArrayType(PASSAGE))(text.cast("binary"), other.cast("binary"), windows)
 
 
+def agreeing(places: np.ndarray, before: np.ndarray, after: np.ndarray) -> bool:
+    """Whether one passage lies in the common windows of enough hash functions.
+
+    A common window holds the passages that start from its first shingle to :data:`ROOM`
+    before its end.  Those of one function are united before functions are counted.
+    """
+    functions, centres = places >> PLACE_BITS, places & PLACES
+    edges = []
+    for function in np.unique(functions):
+        own = functions == function
+        first, last = centres[own] - before[own], centres[own] + after[own] - ROOM
+        order = np.argsort(first)
+        first, last = first[order], np.maximum.accumulate(last[order])
+        gaps = np.flatnonzero(first[1:] > last[:-1])
+        edges.append((first[np.r_[0, gaps + 1]], last[np.r_[gaps, len(last) - 1]]))
+    starts, ends = (np.sort(np.concatenate(side)) for side in zip(*edges))
+    open_at_start = np.arange(1, len(starts) + 1) - np.searchsorted(ends, starts)
+    return int(open_at_start.max()) >= ENOUGH
+
+
+def in_enough_windows(windows: Column) -> Column:
+    """:func:`agreeing` for a column of matches between two documents."""
+
+    def check(rows: pa.Array) -> pa.Array:
+        edges = rows.offsets.to_numpy() - rows.offsets[0].as_py()
+        places, before, after = (rows.flatten().field(name).to_numpy() for name in SPAN)
+        return pa.array([agreeing(places[i:j], before[i:j], after[i:j]) for i, j in zip(edges, edges[1:])], pa.bool_())
+
+    return F.arrow_udf(check, BooleanType())(windows)
+
+
 def passages_of_matches(matches: DataFrame, texts: DataFrame) -> DataFrame:
     """``(id, other_id, start, end)`` around pairs of windows with the same min-hash.
 
     A passage that both documents repeat lies in both windows, around their centres.
     Pairs whose windows have no room for one in common are left before anything is shuffled.
     """
-    room = F.least("before", "other_before") + F.least("after", "other_after")
+    common = [F.least(name, f"other_{name}").alias(name) for name in ("before", "after")]
     pairs = materialize(
-        matches.where(room >= ROOM).groupBy("id", "other_id")
-        .agg(F.collect_list(F.struct("place", "other_place")).alias("windows"))
-        .where(F.size(F.array_distinct(F.transform("windows", lambda w: F.shiftright(w["place"], PLACE_BITS)))) >= ENOUGH),
+        matches.select("id", "other_id", F.struct("place", "other_place", *common).alias("window"))
+        .where(F.col("window.before") + F.col("window.after") >= ROOM)
+        .groupBy("id", "other_id").agg(F.collect_set("window").alias("windows"))
+        .where(F.size("windows") >= ENOUGH)
+        .where(in_enough_windows(F.col("windows"))),
         "passage_pairs",
     )
     ids = materialize(pairs.select("id").union(pairs.select("other_id")).distinct(), "passage_documents")
@@ -199,12 +256,21 @@ def unsettled(windows: DataFrame, passages: DataFrame) -> DataFrame:
     return windows.join(ranges, "id", "left").where(~F.coalesce(inside, F.lit(False))).drop("ranges")
 
 
+def grouped_windows(texts: DataFrame) -> DataFrame:
+    """``(key, id, *SPAN)``: windows whose min-hash two documents share, once for the words on each side of it."""
+    windows = materialize(
+        texts.select("id", F.explode(window_column(F.col("text"))).alias("w")).select("id", "w.*"), "compact_windows"
+    )
+    owners = windows.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    shared = materialize(owners.where("first_id < last_id").select("key"), "shared_keys")
+    sides = F.explode(F.array(*[F.when(F.col(side) != 0, F.xxhash64("key", F.lit(side), side)) for side in SIDES]))
+    return materialize(windows.join(shared, "key").select(sides.alias("key"), "id", *SPAN).where("key IS NOT NULL"), "grouped_windows")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``(doc_id, other_id, start, end)``: words ``[start, end)`` of a document repeat a passage of the other one."""
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text")
-    windows = materialize(
-        texts.select("id", F.explode(window_column(F.col("text"))).alias("w")).select("id", "w.*"), "compact_windows"
-    ).withColumn("partner", F.lit(None).cast("long"))
+    windows = grouped_windows(texts).withColumn("partner", F.lit(None).cast("long"))
     found = []
     for _ in range(ROUNDS):
         untried = F.col("partner").isNull() | (F.col("id") > F.col("partner"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.matrix import dense_index, to_block_matrix, top_k_per_row
+from starloom.operators.matrix import dense_index, largest_overlaps, largest_title_scores
 from starloom.operators.topk import rank_within
 from starloom.plans.lists import staged_entries
 from starloom.operators.materialize import materialize
@@ -32,74 +32,58 @@ def listed_pairs(entries: DataFrame) -> DataFrame:
     ), "listed_pairs")
 
 
-def _indexed(watched: DataFrame):
-    users = materialize(dense_index(watched, "username", "i"), "user_index")
-    titles = materialize(dense_index(watched, "animeID", "j"), "title_index")
-    cells = watched.join(users, "username").join(titles, "animeID").select("i", "j")
-    n_users = users.count()
-    n_titles = titles.count()
-    return users, titles, cells, n_users, n_titles
-
-
-# Subtracted from the score of every listed title: larger than any co-watch
-# score, and exact in double precision.
-LISTED_PENALTY = float(2 ** 52)
+def _title_viewers(listed: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Users with watched titles and their index, the users on each title's lists, and the number of users."""
+    users = materialize(dense_index(listed.where("watched"), "username", "i"), "user_index")
+    user = F.col("i").cast("int")
+    titles = listed.join(users, "username").where("animeID IS NOT NULL").groupBy("animeID").agg(
+        F.collect_list(F.when(F.col("watched"), user)).alias("viewers"),
+        F.collect_list(F.when(~F.col("watched"), user)).alias("others"),
+    )
+    return users, materialize(titles, "title_viewers"), users.count()
 
 
-def co_watch_candidates(spark: SparkSession, entries: DataFrame, k: int) -> DataFrame:
-    """Each user's best ``k`` unlisted titles by co-watch score within every block of titles.
+def co_watch_candidates(entries: DataFrame, k: int) -> DataFrame:
+    """Each user's best ``k`` unlisted titles by co-watch score.
 
-    score(u, c) = Σ over t in W(u) of the users having both t and c in W.  The
-    scores are the product W·(WᵀW); listed titles get a large penalty
-    subtracted, and each block keeps only its rows' top ``k`` positive cells.
+    score(u, c) = Σ over t in W(u) of the users having both t and c in W, which is
+    the sum of the titles that u shares with each viewer of c.
     """
-    listed = listed_pairs(entries)
-    watched = listed.where("watched").select("username", "animeID")
-    users, titles, cells, n_users, n_titles = _indexed(watched)
-    w = to_block_matrix(cells, n_users, n_titles)
-    listed_cells = listed.join(users, "username").join(titles, "animeID").select("i", "j")
-    penalty = to_block_matrix(listed_cells, n_users, n_titles, F.lit(LISTED_PENALTY))
-    co_watch = w.transpose().multiply(w)                   # titles x titles: users per title pair
-    scores = w.multiply(co_watch).subtract(penalty)        # users x titles, listed titles negative
-    best = top_k_per_row(spark, scores, k)
-    return best.join(users, "i").join(titles, "j").select(
-        "username", "animeID", F.col("value").cast("bigint").alias("score")
+    users, titles, n_users = _title_viewers(listed_pairs(entries))
+    return largest_title_scores(titles, n_users, k).join(users, "i").select(
+        "username", F.col("item").alias("animeID"), F.col("value").alias("score")
     )
 
 
 def recommend_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` co-watched titles per user that are not already on their list."""
-    candidates = co_watch_candidates(spark, staged_entries(spark, root), k)
+    candidates = co_watch_candidates(staged_entries(spark, root), k)
     ranked = rank_within(candidates, ["username"], [F.col("score").desc(), F.col("animeID").asc()], k)
     return ranked.select("username", F.col("rank").cast("int"), "animeID", "score")
 
 
-def user_overlaps(spark: SparkSession, entries: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` most overlapping other users within every block, with shared and Jaccard.
+def user_overlaps(entries: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` most overlapping other users, with shared and Jaccard.
 
-    Users are indexed in name order, so the smaller column index breaks ties
-    towards the smaller neighbour name.
+    Users are indexed in name order, so the smaller index breaks ties towards the
+    smaller neighbour name.
     """
-    watched = listed_pairs(entries).where("watched").select("username", "animeID")
-    users, _, cells, n_users, n_titles = _indexed(watched)
-    w = to_block_matrix(cells, n_users, n_titles)
-    overlap = top_k_per_row(spark, w.multiply(w.transpose()), k, skip_diagonal=True)
-    sizes = cells.groupBy("i").agg(F.count(F.lit(1)).alias("size"))
-    left = users.withColumnRenamed("username", "user").join(sizes, "i")
-    right = users.select(F.col("i").alias("j"), F.col("username").alias("neighbor")).join(
-        sizes.select(F.col("i").alias("j"), F.col("size").alias("neighbor_size")), "j"
-    )
-    pairs = overlap.join(left, "i").join(right, "j")
-    shared = F.col("value").cast("bigint")
+    listed = listed_pairs(entries)
+    users, titles, n_users = _title_viewers(listed)
+    sizes = listed.where("watched AND animeID IS NOT NULL").groupBy("username").agg(F.count(F.lit(1)).alias("size"))
+    sized = materialize(users.join(sizes, "username"), "user_sizes")
+    neighbors = sized.select(F.col("i").alias("item"), F.col("username").alias("neighbor"), F.col("size").alias("neighbor_size"))
+    pairs = largest_overlaps(titles, n_users, k).join(sized, "i").join(neighbors, "item")
+    shared = F.col("value")
     return pairs.select(
-        F.col("user").alias("username"), "neighbor", shared.alias("shared"),
+        "username", "neighbor", shared.alias("shared"),
         (shared / (F.col("size") + F.col("neighbor_size") - shared)).cast("double").alias("jaccard"),
     )
 
 
 def user_overlap_neighbors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """For each user, the ``k`` other users sharing the most watched titles."""
-    overlaps = user_overlaps(spark, staged_entries(spark, root), k)
+    overlaps = user_overlaps(staged_entries(spark, root), k)
     ranked = rank_within(
         overlaps, ["username"], [F.col("shared").desc(), F.col("neighbor").asc()], k
     )

@@ -4,6 +4,9 @@ import collections
 import itertools
 import random
 
+import pytest
+
+from starloom.operators import matrix
 from starloom.plans import graph, lists, similarity
 
 
@@ -126,3 +129,32 @@ def test_reach_along_a_chain_longer_than_a_batch(spark):
            for r in graph.reachability(spark.createDataFrame(links, "src long, dst long")).collect()}
     expected = {i: (last - min(i, middle),) * 2 for i in range(last + 1)}
     assert got == expected | {5000: (1, 1), 5001: (0, 0), 6000: (0, 0)}
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Blocks of three users, so that few users need many tasks."""
+    monkeypatch.setattr(matrix, "BLOCK_USERS", 3)
+
+
+def _made_up_lists(spark):
+    """Made-up lists of 20 users, one of them with nearly all titles: all titles by user, watched ones by user, and the entries."""
+    rng = random.Random(3)
+    listed = {f"user{u:02d}": set(rng.sample(range(100, 140), 38 if u == 7 else rng.randint(1, 12))) for u in range(20)}
+    watched = {user: {title for title in titles if title % 5} for user, titles in listed.items()}
+    rows = [(user, title, int(title in watched[user])) for user, titles in listed.items() for title in titles]
+    return listed, watched, spark.createDataFrame(rows, "username string, animeID bigint, watched_episodes int")
+
+
+def test_recommendations_over_many_blocks(spark, small_blocks):
+    listed, watched, entries = _made_up_lists(spark)
+    expected = set()
+    for user, titles in watched.items():
+        scores = collections.Counter()
+        for other in watched.values():
+            for title in other - listed[user]:
+                scores[title] += len(titles & other)
+        best = sorted((-score, title) for title, score in scores.items() if score)[:4]
+        expected |= {(user, title, -score) for score, title in best}
+    got = [tuple(row) for row in similarity.co_watch_candidates(entries, 4).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected

@@ -158,3 +158,13 @@ def test_recommendations_over_many_blocks(spark, small_blocks):
         expected |= {(user, title, -score) for score, title in best}
     got = [tuple(row) for row in similarity.co_watch_candidates(entries, 4).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_neighbours_over_many_blocks(spark, small_blocks):
+    _, watched, entries = _made_up_lists(spark)
+    expected = set()
+    for user, titles in watched.items():
+        near = sorted((-len(titles & others), other) for other, others in watched.items() if other != user and titles & others)
+        expected |= {(user, other, -shared, round(-shared / len(titles | watched[other]), 9)) for shared, other in near[:4]}
+    got = [(*row[:3], round(row[3], 9)) for row in similarity.user_overlaps(entries, 4).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom.operators.materialize import materialize
 
 ROWS_PER_CHUNK = 10_000
-CHARACTERS_PER_CHUNK = 1 << 24
+CHARACTERS_PER_CHUNK = 1 << 22
 LISTING_SCHEMA = "path string, size bigint, is_folder boolean"
 CONTENT_SCHEMA = "path string, body string, readable boolean"
 

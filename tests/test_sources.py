@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pandas as pd
+
 from starloom.schemas import CATALOG_COLUMNS
 from starloom.sources import files
 from starloom.sources.catalog_csv import read_catalog_csv
@@ -65,3 +67,13 @@ def test_files_are_read_in_small_chunks(spark):
     assert read_texts(root, listed).rdd.glom().filter(bool).count() > 1
     assert list_files(spark, root, "no/such/folder").count() == 0
     assert {r["path"] for r in list_files(spark, root, "2/de").collect()} == {key for key in texts if key.startswith("2/de")}
+
+
+def test_few_bodies_are_held_at_a_time():
+    root = tempfile.mkdtemp(prefix="starloom-bodies-")
+    keys = [f"{number}.json" for number in range(6)]
+    for key in keys:
+        _touch(root, key, "x" * 1_500_000)
+    frames = list(files._read(root, iter([pd.DataFrame({"path": keys})])))
+    assert [path for frame in frames for path in frame["path"]] == keys
+    assert max(frame["body"].str.len().sum() for frame in frames) <= 4_500_000

@@ -117,6 +117,20 @@ def test_repeated_phrases_do_not_end_a_passage(spark):
     assert found == {(1, 0, 70, 130), (3, 2, 70, 310)}
 
 
+def test_a_match_with_many_edits_is_walked_once(monkeypatch):
+    own = np.arange(20_000, dtype=np.uint32)
+    other = own.copy()
+    edits = np.arange(20, len(own), 20)
+    other[edits] += 100_000  # too many for a passage, however long the match is
+    calls = []
+    equal_run = compact_windows.exact_run
+    monkeypatch.setattr(compact_windows, "exact_run", lambda *sides: calls.append(1) or equal_run(*sides))
+    monkeypatch.setattr(compact_windows, "similar", lambda *sides: False)
+    places = np.arange(10, len(own), 20)
+    assert compact_windows.similar_passages(own, other, np.stack([places, places], axis=1)) == []
+    assert len(calls) < 5 * len(edits)
+
+
 def test_compact_windows_cover_each_passage_once():
     numbers = np.random.default_rng(4).integers(0, 2**63, 90, dtype=np.uint64)
     windows = compact_windows.compact_windows(numbers, 10)

@@ -14,6 +14,7 @@ from starloom.operators.matrix import dense_index, largest_overlaps, largest_tit
 from starloom.operators.topk import rank_within
 from starloom.plans.lists import staged_entries
 from starloom.operators.materialize import materialize
+from starloom.session import large_rows
 
 
 def watched_pairs(entries: DataFrame) -> DataFrame:
@@ -27,9 +28,10 @@ def listed_pairs(entries: DataFrame) -> DataFrame:
     Written once to the session's checkpoint folder: the products below read
     these pairs several times, and the page documents are parsed only once.
     """
-    return materialize(entries.groupBy("username", "animeID").agg(
-        F.bool_or(F.coalesce(F.col("watched_episodes") > 0, F.lit(False))).alias("watched")
-    ), "listed_pairs")
+    with large_rows(entries.sparkSession):
+        return materialize(entries.groupBy("username", "animeID").agg(
+            F.bool_or(F.coalesce(F.col("watched_episodes") > 0, F.lit(False))).alias("watched")
+        ), "listed_pairs")
 
 
 def _title_viewers(listed: DataFrame) -> tuple[DataFrame, DataFrame, int]:

@@ -168,3 +168,13 @@ def test_neighbours_over_many_blocks(spark, small_blocks):
         expected |= {(user, other, -shared, round(-shared / len(titles | watched[other]), 9)) for shared, other in near[:4]}
     got = [(*row[:3], round(row[3], 9)) for row in similarity.user_overlaps(entries, 4).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_page_documents_are_read_few_at_a_time(spark, monkeypatch):
+    rows_read, written = [], similarity.materialize
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    monkeypatch.setattr(similarity, "materialize", lambda *job: rows_read.append(int(spark.conf.get(setting))) or written(*job))
+    before = spark.conf.get(setting)
+    listed, _, entries = _made_up_lists(spark)
+    assert similarity.listed_pairs(entries).count() == sum(map(len, listed.values()))
+    assert rows_read == [64] and spark.conf.get(setting) == before

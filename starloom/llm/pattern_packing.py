@@ -18,27 +18,26 @@ Null text counts as empty; an empty document is its final token alone.
 
 from __future__ import annotations
 
-import re
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from starloom.llm.token_transducer import SPLIT, normalized
 from starloom.operators.materialize import materialize
 
 PATTERN_DOCS = 3
 ITERATIONS = 40
 TEXTS_AT_ONCE = 200
-REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE = 200
+WORD_BYTES = 150  # that a remembered word takes besides its text and ids
+REMEMBERED_BYTES = 100_000_000
 PIECE = StructType(
     [StructField("piece", IntegerType()), *[StructField(n, LongType()) for n in ("start", "length", "ids_crc32")]]
 )
@@ -46,31 +45,46 @@ PLACE = StructType([StructField("sequence_id", LongType()), StructField("offset"
 
 
 class WordTokenizer:
-    """A tokenizer that encodes every word by itself, so that the ids of recurring words are remembered."""
+    """A tokenizer that remembers the ids of recurring words.
+
+    Words are cut at ASCII white space, which no token of these tokenizers spans,
+    so the ids of a text are those of its words one after another.  Case counts in
+    special strings only; all of them have a ``<``.  When too much is remembered,
+    the words that came up again since the last time are kept.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        specials = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.specials = re.compile(f"({'|'.join(specials) or '(?!)'})")
-        self.split = regex.compile(SPLIT).findall
-        self.words: dict[str, bytes] = {}
-
-    def parts(self, text: str) -> list[str]:
-        """The words of a text as the tokenizer splits it, and special strings as they are."""
-        if "<" not in text:
-            return self.split(normalized(text))
-        pieces = self.specials.split(text)
-        return [part for at, piece in enumerate(pieces) for part in ([piece] if at % 2 else self.split(normalized(piece)))]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of some texts as little-endian unsigned 32-bit integers."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        split = [self.parts(text) for text in texts]
-        new = list(set().union(*split).difference(self.words))
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, parts)) for parts in split]
+        self.words: dict[bytes, bytes] = {}
+        self.again: set[bytes] = set()
+        self.held = 0
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode some words as one text, and cut its ids where the words start."""
+        texts = [word.decode() for word in words]
+        encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(encoding.ids, dtype="<u4").tobytes()
+        starts = np.cumsum([0, *[len(text) + 1 for text in texts]])
+        edges = 4 * np.searchsorted([start for start, _ in encoding.offsets], starts)
+        self.remember({word: ids[i:j] for word, i, j in zip(words, edges.tolist(), edges[1:].tolist())})
+
+    def remember(self, words: dict[bytes, bytes]) -> None:
+        self.words.update(words)
+        self.held += sum(map(len, words)) + sum(map(len, words.values())) + WORD_BYTES * len(words)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of some UTF-8 texts as little-endian unsigned 32-bit integers."""
+        if self.held > REMEMBERED_BYTES:
+            kept = {word: self.words[word] for word in self.again}
+            self.words, self.again, self.held = {}, set(), 0
+            self.remember(kept)
+        split = [(text if b"<" in text else text.lower()).split() for text in texts]
+        words = set().union(*split)
+        new = list(words.difference(self.words))
+        self.again |= words.intersection(self.words)
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[at : at + WORDS_AT_ONCE])
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -97,7 +111,7 @@ def token_pieces(spark: SparkSession, text: Column, tokenizer_path: str, final_i
     def cut_texts(texts: pa.Array) -> pa.Array:
         encode, pieces = _loaded(name).encode, []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            some = [text or "" for text in texts[start : start + TEXTS_AT_ONCE].to_pylist()]
+            some = [text or b"" for text in texts[start : start + TEXTS_AT_ONCE].cast(pa.binary()).to_pylist()]
             pieces += [cut_pieces(ids + final, capacity) for ids in encode(some)]
         flat = list(zip(*(piece for row in pieces for piece in row))) or [[]] * len(PIECE)
         types = (pa.int32(), pa.int64(), pa.int64(), pa.int64())

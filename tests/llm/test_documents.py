@@ -230,3 +230,17 @@ def test_empty_tables(spark):
         multiset_hash.fingerprint_edits(none),
     ):
         assert result.count() == 0
+
+
+def test_word_ids_equal_the_tokenizers(monkeypatch):
+    """Also for long words, which are forgotten by size, while words that recur are kept."""
+    monkeypatch.setattr(pattern_packing, "REMEMBERED_BYTES", 50_000)
+    tokenizer = pattern_packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts with special strings, odd white space and combining characters.
+    odd = "It'S <|endoftext|>x <|ENDOFTEXT|> Été, ΣΣ a b c\x1fd ((1,234)) 日本"
+    texts = [odd, "", " \n", *(f"again {letter * 30_000}" for letter in "abcd"), odd]
+    for text in texts:
+        expected = np.array(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        assert tokenizer.encode([text.encode()]) == [expected]
+    assert b"again" in tokenizer.words
+    assert b"a" * 30_000 not in tokenizer.words

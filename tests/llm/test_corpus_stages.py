@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+import pyarrow as pa
 from helpers_llm import documents, prose
 from pyspark.sql import functions as F
 from starloom.llm import compact_windows, robust_outliers, signature_tree
@@ -50,3 +51,20 @@ def test_most_planted_passages_are_found(spark):
         start, length = planted[row["doc_id"]]
         hits += min(row["end"], start + length) - max(row["start"], start) >= 0.8 * length
     assert hits >= 0.9 * 60
+
+
+def test_python_gets_few_megabytes_of_text_at_once(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    texts = spark.range(0, 1000, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("word "), 4000), "id").alias("text"))
+    try:
+        kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, ["a few words"]), "")
+        assert kept.count() == 1
+        most = texts.select(F.arrow_udf(batch_bytes, "long")("text").alias("n")).agg(F.max("n")).first()[0]
+    finally:
+        spark.conf.set(key, before)
+    assert most < 1.5 * corpus_pipeline.BATCH_BYTES

@@ -1,12 +1,14 @@
 """Stages of the corpus pipeline on small documents."""
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
 import pyarrow as pa
 from helpers_llm import documents, prose
 from pyspark.sql import functions as F
 from starloom.llm import compact_windows, robust_outliers, signature_tree
+from starloom.session import checkpoint_root
 
 
 def test_copy_with_added_words_is_dropped(spark):
@@ -68,3 +70,17 @@ def test_python_gets_few_megabytes_of_text_at_once(spark):
     finally:
         spark.conf.set(key, before)
     assert most < 1.5 * corpus_pipeline.BATCH_BYTES
+
+
+def test_windows_that_no_other_document_shares_do_not_stay_on_disk(spark):
+    rng = random.Random(16)
+    texts = [prose(rng, 1000, 100_000) for _ in range(300)]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def written() -> int:
+        return sum(path.stat().st_size for path in root.rglob("*.parquet"))
+
+    before = written()
+    assert compact_windows.repeated_passages(documents(spark, texts)).count() == 0
+    assert written() - before < sum(map(len, texts)) / 10
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
